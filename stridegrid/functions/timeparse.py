@@ -19,8 +19,11 @@ def iso_timestamp(text: Column) -> Column:
 
 
 def iso_utc_text(ts: Column) -> Column:
-    """Render a timestamp as ISO-8601 UTC text with an explicit offset."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    """Render a timestamp as ISO-8601 UTC text with a ``+00:00`` offset; the fraction is
+    written only when it is not zero (the session time zone is UTC)."""
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    frac = F.date_format(ts, "SSSSSS")
+    return F.when(ts.isNotNull(), F.concat(whole, F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("+00:00")))
 
 
 def utc_date(ts: Column) -> Column:

@@ -19,43 +19,49 @@ _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-def _field(path: str) -> Column:
-    return F.expr(f"variant_get(_v, '{path}')")
-
+def decode_messages(raw: DataFrame) -> DataFrame:
+    """Add the decoded payload as a VARIANT column ``_v`` (null when the text is not JSON)
+    and ``_obj``, true when the payload is a JSON object."""
+    return raw.withColumn("_v", F.expr("try_parse_json(payload)")).withColumn(
+        "_obj", F.col("_v").isNotNull() & F.col("payload").rlike(r"^\s*\{")
+    )
 
-def _json_type(path: str) -> Column:
-    """JSON type name of a member: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, VOID (JSON
-    null), OBJECT<...>, ARRAY<...>; SQL null when the member is absent."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
 
+def extract_members(df: DataFrame, members: dict[str, str]) -> DataFrame:
+    """Extract each JSON member once, in two projections: the member as a VARIANT
+    (``m_{name}``, SQL null when absent) and its JSON type (``t_{name}``: STRING, BIGINT,
+    DOUBLE, DECIMAL(p,s), BOOLEAN, VOID for JSON null, OBJECT<...>, ARRAY<...>)."""
+    step1 = df.select("*", *[F.expr(f"variant_get(_v, '{path}')").alias(f"m_{n}") for n, path in members.items()])
+    return step1.select("*", *[F.expr(f"schema_of_variant(m_{n})").alias(f"t_{n}") for n in members])
 
-def _as(path: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{sql_type}')")
 
+def _emit(df: DataFrame, *cols: Column) -> DataFrame:
+    """Project the parsed columns through a one-row generator.
 
-def _is_object(payload: Column) -> Column:
-    return F.expr("_v is not null") & payload.rlike(r"^\s*\{")
+    A filter on a derived column (``reason IS NULL``) would otherwise be pushed below the
+    projections with the JSON decoding inlined into every branch of the predicate, where
+    conditional branches escape common-subexpression elimination and the payload is parsed
+    many times per row. Predicates on generator output stay above it, so each payload is
+    decoded once whatever filters the caller adds.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def _string_member(path: str) -> Column:
-    """The member's text when it is a JSON string, else null."""
-    return F.when(_json_type(path) == "STRING", _as(path, "string"))
+def _get(name: str, sql_type: str) -> Column:
+    return F.expr(f"try_variant_get(m_{name}, '$', '{sql_type}')")
 
 
-def _number_member(path: str) -> Column:
-    return F.when(_json_type(path).rlike(_NUMBER_TYPE), _as(path, "double"))
+def _string(name: str) -> Column:
+    return F.when(F.col(f"t_{name}") == "STRING", _get(name, "string"))
 
 
-def _event_time(paths: list[str], fallback: Column) -> Column:
-    """First member among ``paths`` holding non-empty text, read as ISO-8601; ``fallback``
-    when there is none or it does not parse."""
-    texts = [F.when(_string_member(p) != "", _string_member(p)) for p in paths]
-    return F.coalesce(iso_timestamp(F.coalesce(*texts)), fallback)
+def _number(name: str) -> Column:
+    return F.when(F.col(f"t_{name}").rlike(_NUMBER_TYPE), _get(name, "double"))
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
-    """Add the decoded payload as a VARIANT column ``_v`` (null when the text is not JSON)."""
-    return raw.withColumn("_v", F.expr("try_parse_json(payload)"))
+def _nonempty_text(name: str) -> Column:
+    s = _string(name)
+    return F.when(s != "", s)
 
 
 def parse_movements(raw: DataFrame, distinct: bool = True) -> DataFrame:
@@ -67,47 +73,47 @@ def parse_movements(raw: DataFrame, distinct: bool = True) -> DataFrame:
     message (same ``seq``) are collapsed; callers that shuffle by player anyway pass
     ``distinct=False`` and drop the copies after their own shuffle.
     """
-    df = decode_messages(raw)
-    obj = _is_object(F.col("payload"))
-    pid_type = _json_type("$.player_id")
-    pid_text = F.when(pid_type.isNotNull() & (pid_type != "VOID"), _as("$.player_id", "string"))
-    pid_missing = (
-        pid_type.isNull()
-        | (pid_type == "VOID")
-        | ((pid_type == "STRING") & (pid_text == ""))
-        | (pid_type.rlike(_NUMBER_TYPE) & (_as("$.player_id", "double") == 0))
-    )
-    has_delta = _field("$.steps_delta").isNotNull()
-    has_steps = _field("$.steps").isNotNull()
-    step_path_type = F.when(has_delta, _json_type("$.steps_delta")).when(has_steps, _json_type("$.steps"))
-    step_value = (
-        F.when(has_delta, _as("$.steps_delta", "bigint"))
-        .when(has_steps, _as("$.steps", "bigint"))
-        .otherwise(F.lit(0).cast("bigint"))
+    members = {"pid": "$.player_id", "tsa": "$.timestamp", "tsb": "$.ts", "lat": "$.latitude",
+               "lon": "$.longitude", "sd": "$.steps_delta", "st": "$.steps"}
+    df = extract_members(decode_messages(raw), members)
+    typed = df.select(
+        "seq", "publish_ts", "payload", "_v", "_obj",
+        F.when(F.col("t_pid") != "VOID", _get("pid", "string")).alias("_pid"),
+        (
+            F.col("t_pid").isNull() | (F.col("t_pid") == "VOID")
+            | ((F.col("t_pid") == "STRING") & (_get("pid", "string") == ""))
+            | (F.col("t_pid").rlike(_NUMBER_TYPE) & (_get("pid", "double") == 0))
+        ).alias("_pid_missing"),
+        iso_timestamp(F.coalesce(_nonempty_text("tsa"), _nonempty_text("tsb"))).alias("_ts"),
+        _number("lat").alias("_lat"),
+        _number("lon").alias("_lon"),
+        F.when(F.col("m_sd").isNotNull(), F.col("t_sd")).when(F.col("m_st").isNotNull(), F.col("t_st")).alias("_stype"),
+        F.when(F.col("m_sd").isNotNull(), _get("sd", "bigint")).when(F.col("m_st").isNotNull(), _get("st", "bigint"))
+        .otherwise(F.lit(0).cast("bigint")).alias("_steps"),
+        (F.col("m_sd").isNotNull() | F.col("m_st").isNotNull()).alias("_has_steps"),
     )
-    step_ok = (~(has_delta | has_steps)) | (
-        step_path_type.rlike(_INTEGER_TYPE) & step_value.isNotNull() & (step_value >= 0)
+
+    step_ok = (~F.col("_has_steps")) | (
+        F.col("_stype").rlike(_INTEGER_TYPE) & F.col("_steps").isNotNull() & (F.col("_steps") >= 0)
     )
     reason = (
         F.when(F.col("_v").isNull(), "json_decode")
-        .when(~obj, "invalid_field")
-        .when(pid_missing, "missing_player_id")
+        .when(~F.col("_obj"), "invalid_field")
+        .when(F.col("_pid_missing"), "missing_player_id")
         .when(~step_ok, "invalid_field")
     )
-    out = df.select(
-        "seq",
-        "publish_ts",
-        F.when(obj, pid_text).alias("player_id"),
-        F.when(obj, _event_time(["$.timestamp", "$.ts"], F.col("publish_ts"))).alias("ts"),
-        F.when(obj, _number_member("$.latitude")).alias("latitude"),
-        F.when(obj, _number_member("$.longitude")).alias("longitude"),
-        step_value.alias("_steps"),
+    obj = F.col("_obj")
+    out = _emit(
+        typed,
+        F.col("seq"),
+        F.col("publish_ts"),
+        F.when(obj, F.col("_pid")).alias("player_id"),
+        F.when(obj, F.coalesce(F.col("_ts"), F.col("publish_ts"))).alias("ts"),
+        F.when(obj, F.col("_lat")).alias("latitude"),
+        F.when(obj, F.col("_lon")).alias("longitude"),
+        F.when(reason.isNull(), F.col("_steps")).alias("steps_delta"),
         reason.alias("reason"),
-        "payload",
-    ).select(
-        "seq", "publish_ts", "player_id", "ts", "latitude", "longitude",
-        F.when(F.col("reason").isNull(), F.col("_steps")).alias("steps_delta"),
-        "reason", "payload",
+        F.col("payload"),
     )
     if distinct:
         out = out.dropDuplicates(["seq"])
@@ -121,29 +127,33 @@ def parse_environment(raw: DataFrame, distinct: bool = True) -> DataFrame:
     ``weather`` or ``air_quality``; the topic column is ignored), ``missing_multiplier``
     (the type's multiplier member absent, null or not a number), else null.
     """
-    df = decode_messages(raw)
-    obj = _is_object(F.col("payload"))
-    mtype = _string_member("$.type")
-    air = _number_member("$.indice_multiplicador_aire")
-    weather = _number_member("$.indice_multiplicador_tiempo")
-    mult = F.when(mtype == "air_quality", air).when(mtype == "weather", weather)
+    members = {"type": "$.type", "ts": "$.ts", "air": "$.indice_multiplicador_aire",
+               "wx": "$.indice_multiplicador_tiempo"}
+    df = extract_members(decode_messages(raw), members)
+    typed = df.select(
+        "seq", "publish_ts", "payload", "_obj",
+        _string("type").alias("_type"),
+        iso_timestamp(_nonempty_text("ts")).alias("_ts"),
+        _number("air").alias("_air"),
+        _number("wx").alias("_wx"),
+    )
+
+    mtype = F.col("_type")
+    mult = F.when(mtype == "air_quality", F.col("_air")).when(mtype == "weather", F.col("_wx"))
     reason = (
-        F.when(~obj, "json_decode")
-        .when(~mtype.isin("weather", "air_quality") | mtype.isNull(), "unsupported_type")
+        F.when(~F.col("_obj"), "json_decode")
+        .when(mtype.isNull() | ~mtype.isin("weather", "air_quality"), "unsupported_type")
         .when(mult.isNull(), "missing_multiplier")
     )
-    out = df.select(
-        "seq",
-        "publish_ts",
-        F.when(obj, mtype).alias("type"),
-        F.when(obj, _event_time(["$.ts"], F.col("publish_ts"))).otherwise(F.col("publish_ts")).alias("ts"),
-        mult.alias("_m"),
+    out = _emit(
+        typed,
+        F.col("seq"),
+        F.col("publish_ts"),
+        F.when(F.col("_obj"), mtype).alias("type"),
+        F.coalesce(F.when(F.col("_obj"), F.col("_ts")), F.col("publish_ts")).alias("ts"),
+        F.when(reason.isNull(), mult).alias("multiplier"),
         reason.alias("reason"),
-        "payload",
-    ).select(
-        "seq", "publish_ts", "type", "ts",
-        F.when(F.col("reason").isNull(), F.col("_m")).alias("multiplier"),
-        "reason", "payload",
+        F.col("payload"),
     )
     if distinct:
         out = out.dropDuplicates(["seq"])

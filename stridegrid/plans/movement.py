@@ -12,7 +12,7 @@ from stridegrid.operators import environment as env_ops
 from stridegrid.operators import parse as parse_ops
 from stridegrid.operators import reports
 from stridegrid.operators import scoring
-from stridegrid.sources.tables import read_table
+from stridegrid.sources.tables import read_table, spread
 
 REPORT_AS_OF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -27,10 +27,10 @@ class MovementPipeline:
         self._readings = None
 
     def raw_moves(self) -> DataFrame:
-        return read_table(self.spark, self.base, "move_messages")
+        return spread(read_table(self.spark, self.base, "move_messages"))
 
     def raw_env(self) -> DataFrame:
-        return read_table(self.spark, self.base, "env_messages")
+        return spread(read_table(self.spark, self.base, "env_messages"))
 
     def parsed_moves(self, distinct: bool = True) -> DataFrame:
         return parse_ops.parse_movements(self.raw_moves(), distinct=distinct)

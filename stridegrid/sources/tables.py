@@ -16,6 +16,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan offers fewer splits than cores.
+
+    Message topics may land as a few large files with one row group each; decoding JSON is
+    the costly step, so it should not run on one core. Large inputs already scan in many
+    splits and pass through untouched (no extra shuffle).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, base).players`` reads ``players.parquet``."""
 
