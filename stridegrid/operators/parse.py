@@ -182,14 +182,21 @@ def _dead_letter(df: DataFrame, source: str, player_id: Column) -> DataFrame:
     )
 
 
-def parse_rejects(parsed_moves: DataFrame, parsed_env: DataFrame) -> DataFrame:
-    """Dead-letter rows of both parsers."""
+def movement_rejects(parsed_moves: DataFrame) -> DataFrame:
+    """Dead-letter rows of the movement parser; the player is kept only when it was valid."""
     moves = parsed_moves.where(F.col("reason").isNotNull())
-    env = parsed_env.where(F.col("reason").isNotNull())
     pid = F.when(F.col("reason") == "invalid_field", F.col("player_id"))
-    return _dead_letter(moves, MOVEMENT_SOURCE, pid).unionByName(
-        _dead_letter(env, ENVIRONMENT_SOURCE, F.lit(None).cast("string"))
-    )
+    return _dead_letter(moves, MOVEMENT_SOURCE, pid)
+
+
+def environment_rejects(parsed_env: DataFrame) -> DataFrame:
+    env = parsed_env.where(F.col("reason").isNotNull())
+    return _dead_letter(env, ENVIRONMENT_SOURCE, F.lit(None).cast("string"))
+
+
+def parse_rejects(parsed_moves: DataFrame, parsed_env: DataFrame) -> DataFrame:
+    """Dead-letter rows of both parsers."""
+    return movement_rejects(parsed_moves).unionByName(environment_rejects(parsed_env))
 
 
 def speed_rejects(gate_rejects: DataFrame, limit_kmh: float = 15.0) -> DataFrame:

@@ -137,3 +137,39 @@ def user_history(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_rejects(spark: SparkSession, base: str) -> DataFrame:
     return reports.recent_rejects(MovementPipeline(spark, base).dead_letters(), REPORT_AS_OF)
+
+
+# Streaming and backfill jobs ----------------------------------------------------------
+
+
+def movement_scoring_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the scoring stream over the topics to their end; return the history it wrote."""
+    from stridegrid.session import scratch_path
+    from stridegrid.streaming import jobs
+
+    out = scratch_path(spark, "movement-stream")
+    jobs.run_movement_scoring_stream(spark, base, out, players=read_table(spark, base, "players"))
+    return jobs.scoring_history(spark, out).select(
+        "seq", "player_id", "ts", "latitude", "longitude", "steps_delta", "distance_m", "speed_kmh",
+        "env_multiplier", "rappel_applied", "armies_earned", "armies_today_after", "capped", "processed_at",
+    )
+
+
+def environment_stream(spark: SparkSession, base: str) -> DataFrame:
+    from stridegrid.session import scratch_path
+    from stridegrid.streaming import jobs
+
+    out = scratch_path(spark, "environment-stream")
+    jobs.run_environment_stream(spark, base, out)
+    return jobs.environment_history(spark, out).select(
+        "seq", "ts", "type", "multiplier", "raw_payload", "processed_at", "window_start"
+    )
+
+
+def multiplier_stream(spark: SparkSession, base: str) -> DataFrame:
+    from stridegrid.session import scratch_path
+    from stridegrid.streaming import jobs
+
+    out = scratch_path(spark, "multiplier-stream")
+    jobs.run_multiplier_stream(spark, base, out)
+    return spark.read.parquet(f"{out}/multiplier")
