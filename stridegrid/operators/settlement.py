@@ -50,9 +50,9 @@ def _apply_first(orders: DataFrame, touches: dict[str, Column]) -> DataFrame:
         first = earliest_per(orders, touch, name)
         out = out.withColumn(f"_t_{name}", touch)
         # An order touches at most two keys per kind; check each against its key's minimum.
-        out = out.join(first.withColumnRenamed(name, f"_a_{name}"), F.col(f"_t_{name}").getItem(0) == F.col(f"_a_{name}"), "left") \
+        out = out.join(first.withColumnRenamed(name, f"_a_{name}"), F.get(F.col(f"_t_{name}"), 0) == F.col(f"_a_{name}"), "left") \
             .withColumnRenamed(f"_first_{name}", f"_f0_{name}").drop(f"_a_{name}")
-        out = out.join(first.withColumnRenamed(name, f"_b_{name}"), F.col(f"_t_{name}").getItem(1) == F.col(f"_b_{name}"), "left") \
+        out = out.join(first.withColumnRenamed(name, f"_b_{name}"), F.get(F.col(f"_t_{name}"), 1) == F.col(f"_b_{name}"), "left") \
             .withColumnRenamed(f"_first_{name}", f"_f1_{name}").drop(f"_b_{name}")
         wins = wins & (F.col(f"_f0_{name}") == F.col("_k")) & (
             (F.size(f"_t_{name}") < 2) | (F.col(f"_f1_{name}") == F.col("_k"))

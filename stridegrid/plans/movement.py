@@ -173,3 +173,53 @@ def multiplier_stream(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "multiplier-stream")
     jobs.run_multiplier_stream(spark, base, out)
     return spark.read.parquet(f"{out}/multiplier")
+
+
+def rescore_history(spark: SparkSession, base: str) -> DataFrame:
+    """Batch backfill: rescore every message and overwrite history and dead letters by day.
+
+    Partitions are overwritten dynamically, so a second run over the same topics rewrites
+    the same days with the same rows and never duplicates them.
+    """
+    from stridegrid.session import scratch_path
+
+    out = scratch_path(spark, "rescore")
+    p = MovementPipeline(spark, base)
+    write_backfill(spark, p, out)
+    write_backfill(spark, p, out)  # a rerun must leave the tables as they are
+    return spark.read.parquet(f"{out}/history").select(
+        "seq", "player_id", "ts", "steps_delta", "distance_m", "speed_kmh", "env_multiplier",
+        "armies_earned", "armies_today_after", "capped", "processed_at",
+    )
+
+
+def write_backfill(spark: SparkSession, p: "MovementPipeline", out: str) -> None:
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    hist = p.history().withColumn("day", F.to_date("ts"))
+    hist.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/history")
+    dead = p.dead_letters().withColumn("day", F.to_date("processed_at"))
+    dead.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/dead_letter")
+    env = parse_ops.parse_environment(p.raw_env()).where(F.col("reason").isNull()).select(
+        "seq", "ts", "type", "multiplier", F.col("payload").alias("raw_payload"), F.col("publish_ts").alias("processed_at"),
+    ).withColumn("day", F.to_date("ts"))
+    env.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/environment")
+
+
+def archive_lines(raw: DataFrame, topic) -> DataFrame:
+    """``(topic, seq, line)``: the payload when it is JSON, else ``{"raw": payload}``."""
+    valid = F.expr("try_parse_json(payload)").isNotNull()
+    line = F.when(valid, F.col("payload")).otherwise(F.to_json(F.struct(F.col("payload").alias("raw"))))
+    return raw.select(topic.alias("topic"), "seq", line.alias("line")).dropDuplicates(["topic", "seq"])
+
+
+def archive_events(spark: SparkSession, base: str) -> DataFrame:
+    """Archive both topics as JSON lines, one text folder per topic."""
+    from stridegrid.session import scratch_path
+
+    p = MovementPipeline(spark, base)
+    lines = archive_lines(p.raw_moves(), F.lit("movements")).unionByName(
+        archive_lines(p.raw_env(), F.col("topic"))
+    )
+    out = scratch_path(spark, "archive")
+    lines.select("topic", "line").write.mode("overwrite").partitionBy("topic").text(out)
+    return lines
