@@ -242,11 +242,12 @@ def _lower_bound_outside(lat: Column, lon: Column, x0: Column, x1: Column, y0: C
 def nearest_zone(points: DataFrame, centroids: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     """Exact nearest centroid (haversine, ties by zone id) for every point, no radius.
 
-    Round k lists every centroid under the cells within ``radius_k`` cells of its own cell;
-    a point tests the candidates of its cell. The best candidate is final when it is closer
-    than any point outside the searched square could be; other points go to the next round
-    with a four times wider square. The last round's square covers every centroid, so every
-    point is answered exactly. Each round checkpoints the points it leaves open.
+    Round k uses grid cells ``cell x 4^k`` wide: every centroid is listed under the 3 x 3
+    cells around its own, and a point tests the candidates of its cell. The best candidate
+    is final when it is closer than any point outside the searched square could be; other
+    points go to the next, coarser round. The candidate table stays about nine times the
+    centroid count in every round, and once the square covers every centroid the answer is
+    final, so every point is answered exactly. Each round checkpoints the open points.
     """
     from stridegrid.session import work_dir
 
@@ -258,16 +259,15 @@ def nearest_zone(points: DataFrame, centroids: DataFrame, cell: float = CELL_DEG
         return points.select("seq", F.lit(None).cast("string").alias("zone_id"), F.lit(None).cast("double").alias("distance_m"))
     open_pts = points.select("seq", "latitude", "longitude").checkpoint()
     done = []
-    radius = 1
+    size = cell
     while True:
-        k = radius
         cand = cent.select(
-            "zone_id", "lat", "lon", _cell(F.col("lon"), cell).alias("_x"), _cell(F.col("lat"), cell).alias("_y")
+            "zone_id", "lat", "lon", _cell(F.col("lon"), size).alias("_x"), _cell(F.col("lat"), size).alias("_y")
         ).select(
-            "zone_id", "lat", "lon", F.explode(F.sequence(F.col("_x") - k, F.col("_x") + k)).alias("cx"), "_y"
-        ).select("zone_id", "lat", "lon", "cx", F.explode(F.sequence(F.col("_y") - k, F.col("_y") + k)).alias("cy"))
+            "zone_id", "lat", "lon", F.explode(F.sequence(F.col("_x") - 1, F.col("_x") + 1)).alias("cx"), "_y"
+        ).select("zone_id", "lat", "lon", "cx", F.explode(F.sequence(F.col("_y") - 1, F.col("_y") + 1)).alias("cy"))
         table = _maybe_broadcast(cand.groupBy("cx", "cy").agg(F.collect_list(F.struct("zone_id", "lat", "lon")).alias("cands")))
-        p = open_pts.withColumn("cx", _cell(F.col("longitude"), cell)).withColumn("cy", _cell(F.col("latitude"), cell))
+        p = open_pts.withColumn("cx", _cell(F.col("longitude"), size)).withColumn("cy", _cell(F.col("latitude"), size))
         j = p.join(table, ["cx", "cy"], "left")
         dists = F.transform(
             F.coalesce(F.col("cands"), F.array()),
@@ -277,10 +277,10 @@ def nearest_zone(points: DataFrame, centroids: DataFrame, cell: float = CELL_DEG
             ),
         )
         best = F.array_min(dists)
-        x0 = (F.col("cx") - k) * cell
-        x1 = (F.col("cx") + k + 1) * cell
-        y0 = (F.col("cy") - k) * cell
-        y1 = (F.col("cy") + k + 1) * cell
+        x0 = (F.col("cx") - 1) * size
+        x1 = (F.col("cx") + 2) * size
+        y0 = (F.col("cy") - 1) * size
+        y1 = (F.col("cy") + 2) * size
         covers_all = (x0 <= ext[2]) & (x1 > ext[3]) & (y0 <= ext[0]) & (y1 > ext[1])
         bound = _lower_bound_outside(F.col("latitude"), F.col("longitude"), x0, x1, y0, y1)
         judged = j.select(
@@ -291,7 +291,7 @@ def nearest_zone(points: DataFrame, centroids: DataFrame, cell: float = CELL_DEG
         open_pts = judged.where(~F.col("_final")).select("seq", "latitude", "longitude").checkpoint()
         if open_pts.isEmpty():
             break
-        radius *= 4
+        size *= 4
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
