@@ -288,3 +288,53 @@ def encode_battle_events(battles: DataFrame) -> DataFrame:
         iso_utc_text(F.when(created, F.col("started_at")).otherwise(F.col("ends_at"))).alias("timestamp"),
     )
     return battles.select(F.col("id").alias("battle_id"), F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the views above.
+
+PLAYER_STATE_SQL = """
+SELECT id AS player_id, coalesce(power_points, 0) AS armies, coalesce(steps_total, 0) AS total_steps,
+       least(coalesce(power_points, 0), 40) AS earned_today, coalesce(power_points, 0) AS total_earned
+FROM players
+"""
+
+LEADERBOARD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY power_points DESC, id) AS INTEGER) AS rank,
+       id, name, clan_id, steps_total, power_points, gold, level
+FROM players WHERE power_points IS NOT NULL
+ORDER BY power_points DESC, id LIMIT 10
+"""
+
+CLAN_SUMMARY_SQL = """
+SELECT c.id, c.name, c.color, c.total_power, c.created_by, c.created_at,
+       (SELECT count(*) FROM players p WHERE p.clan_id = c.id) AS member_count
+FROM clans c
+"""
+
+TURN_BONUS_SQL = """
+WITH owned AS (SELECT owner_clan_id AS owner, count(*) AS n FROM zones
+               WHERE owner_clan_id IS NOT NULL AND owner_clan_id <> '' GROUP BY 1)
+SELECT p.id AS player_id, coalesce(o.n, 0) AS zones_owned,
+       greatest(6, coalesce(o.n, 0) // 2) AS bonus,
+       coalesce(p.power_points, 0) AS power_before,
+       coalesce(p.power_points, 0) + greatest(6, coalesce(o.n, 0) // 2) AS power_after
+FROM players p LEFT JOIN owned o ON o.owner = p.id
+"""
+
+LOCATION_STATE_SQL = """
+SELECT id AS location_id, name, coalesce(defense_level, 0) AS armies,
+       nullif(owner_clan_id, '') AS owner, value AS value_score
+FROM zones
+"""
+
+OPEN_BATTLES_SQL = """
+SELECT id, zone_id, attacker_clan_id, defender_clan_id, ends_at,
+       coalesce(ends_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00', false) AS expired
+FROM battles WHERE result = 'ongoing'
+"""
+
+STEP_HISTORY_SQL = """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, steps, power_points_earned, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC, id) AS rank FROM step_syncs)
+WHERE rank <= 20
+"""

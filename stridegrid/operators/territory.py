@@ -163,3 +163,15 @@ def recommend_actions(zones: DataFrame, edges: DataFrame, players: DataFrame, cl
     is_attack = ~((p >= 1) & F.col("_crit").isNotNull()) & ~(p >= 3) & ~((p >= 2) & F.col("_exp").isNotNull()) & F.col("_att_t").isNotNull()
     return j.select("owner", "pool", action.alias("action"), target.alias("target"),
                     F.when(is_attack, F.col("_att_s")).alias("source"))
+
+
+# Reference SQL (DuckDB dialect) for the standings.
+TERRITORY_STANDINGS_SQL = """
+WITH b AS (SELECT nullif(owner_clan_id, '') AS owner, coalesce(defense_level, 0) AS d FROM zones),
+     c AS (SELECT owner, count(*) AS zones, sum(d) AS armies FROM b WHERE owner IS NOT NULL GROUP BY owner),
+     t AS (SELECT count(owner) AS owned, count(*) - count(owner) AS free_zones FROM b)
+SELECT c.owner, c.zones, c.armies, t.owned - c.zones AS enemy_zones, t.free_zones,
+       CAST(row_number() OVER (ORDER BY c.zones DESC, c.owner) AS INTEGER) AS rank,
+       (row_number() OVER (ORDER BY c.zones DESC, c.owner) = 1 AND c.zones >= 40) AS winner
+FROM c, t
+"""
