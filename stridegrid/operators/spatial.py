@@ -187,14 +187,14 @@ def polygon_cells(geo: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     lats = F.transform(ring, lambda v: v.getField("lat"))
     boxed = polys.select(
         "zone_id", "poly",
-        _cell(F.array_min(lons), cell).alias("x0"), _cell(F.array_max(lons), cell).alias("x1"),
-        _cell(F.array_min(lats), cell).alias("y0"), _cell(F.array_max(lats), cell).alias("y1"),
+        F.array_min(lons).alias("minx"), F.array_max(lons).alias("maxx"),
+        F.array_min(lats).alias("miny"), F.array_max(lats).alias("maxy"),
     )
     cells = boxed.select(
-        "zone_id", "poly", F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1"
-    ).select("zone_id", "poly", "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
+        "*", F.explode(F.sequence(_cell(F.col("minx"), cell), _cell(F.col("maxx"), cell))).alias("cx"),
+    ).select("*", F.explode(F.sequence(_cell(F.col("miny"), cell), _cell(F.col("maxy"), cell))).alias("cy"))
     return cells.groupBy("cx", "cy").agg(
-        F.array_sort(F.collect_list(F.struct("zone_id", "poly"))).alias("cands")
+        F.array_sort(F.collect_list(F.struct("zone_id", "minx", "maxx", "miny", "maxy", "poly"))).alias("cands")
     )
 
 
@@ -214,7 +214,12 @@ def locate_points(points: DataFrame, geo: DataFrame, zones: DataFrame, cell: flo
     p = points.withColumn("cx", _cell(F.col("longitude"), cell)).withColumn("cy", _cell(F.col("latitude"), cell))
     j = p.join(grid, ["cx", "cy"], "left")
     x, y = F.col("longitude"), F.col("latitude")
-    hits = F.filter(F.coalesce(F.col("cands"), F.array()), lambda c: polygon_contains(c.getField("poly"), x, y))
+    def inside(c):
+        # The bounding-box test is cheap and rejects most candidates before ray casting.
+        in_box = (c.getField("minx") < x) & (x < c.getField("maxx")) & (c.getField("miny") < y) & (y < c.getField("maxy"))
+        return in_box & polygon_contains(c.getField("poly"), x, y)
+
+    hits = F.filter(F.coalesce(F.col("cands"), F.array()), inside)
     located = j.select(*points.columns, F.try_element_at(hits, F.lit(1)).getField("zone_id").alias("zone_id"))
     z = zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name"),
                      blank_to_null(F.col("owner_clan_id")).alias("owner"))
