@@ -264,3 +264,56 @@ def settle_mission_claims(orders: DataFrame, players: DataFrame, syncs: DataFram
         F.when(granted, F.col("reward_gold")).otherwise(F.lit(0)).cast("bigint").alias("reward_gold"),
         "player_id", "mission_id", "day",
     )
+
+
+def apply_zone_changes(zones: DataFrame, changes: DataFrame) -> DataFrame:
+    """Next zone snapshot: ``changes`` has ``(zone_id, new_owner, new_defense)`` with at most
+    one row per zone (the settlement rules apply one order per zone); null owner keeps it."""
+    c = changes.select(F.col("zone_id").alias("_cid"), F.col("new_owner").alias("_o"), F.col("new_defense").alias("_d"))
+    j = zones.join(c, zones["id"] == F.col("_cid"), "left")
+    changed = F.col("_cid").isNotNull()
+    return j.select(
+        zones["id"], zones["name"],
+        F.when(changed & F.col("_o").isNotNull(), F.col("_o")).otherwise(zones["owner_clan_id"]).alias("owner_clan_id"),
+        F.when(changed, F.col("_d")).otherwise(zones["defense_level"]).alias("defense_level"),
+        zones["value"], zones["conquered_at"],
+    )
+
+
+def settle_order_book(orders: DataFrame, zones: DataFrame, players: DataFrame, combined: DataFrame,
+                      edges: DataFrame, syncs: DataFrame, battles: DataFrame, claims: DataFrame) -> DataFrame:
+    """One round of mixed orders: placements, fortifications, claims, attacks and mission
+    claims are settled in that order, each kind against the zone snapshot left by the kinds
+    before it. ``(order_id, kind, status)`` per order."""
+    from stridegrid.session import work_dir
+
+    work_dir(orders.sparkSession)
+    out = []
+    z = zones
+    pl = settle_placements(orders, z, players, combined)
+    out.append(pl.select("order_id", F.lit("place").alias("kind"), "status"))
+    z = apply_zone_changes(z, pl.where(F.col("status") == "applied").select(
+        "zone_id", "new_owner", "new_defense")).checkpoint()
+    fo = settle_fortifications(orders, z, players)
+    out.append(fo.select("order_id", F.lit("fortify").alias("kind"), "status"))
+    ok = fo.where(F.col("status") == "applied")
+    z = apply_zone_changes(z, ok.select(F.col("from_zone_id").alias("zone_id"), F.lit(None).cast("string").alias("new_owner"),
+                                        F.col("source_after").alias("new_defense")).unionByName(
+        ok.select("zone_id", F.col("target_owner").alias("new_owner"), F.col("target_after").alias("new_defense")))).checkpoint()
+    cl = settle_claims(orders, z, players)
+    out.append(cl.select("order_id", F.lit("claim").alias("kind"), "status"))
+    z = apply_zone_changes(z, cl.where(F.col("status") == "claimed").select("zone_id", "new_owner", "new_defense")).checkpoint()
+    va = validate_attacks(orders, z, players, edges)
+    fights = settle_combat(va)
+    statuses = va.where(F.col("status") != "valid").select("order_id", "status").unionByName(fights.select("order_id", "status"))
+    out.append(statuses.select("order_id", F.lit("attack").alias("kind"), "status"))
+    done = fights.where(F.col("status").isin("fought", "conquered_free"))
+    z = apply_zone_changes(z, done.select(F.col("from_zone_id").alias("zone_id"), F.lit(None).cast("string").alias("new_owner"),
+                                          F.col("source_after").alias("new_defense")).unionByName(
+        done.select("zone_id", "new_owner", F.col("target_after").alias("new_defense")))).checkpoint()
+    mi = settle_mission_claims(orders, players, syncs, z, battles, claims)
+    out.append(mi.select("order_id", F.lit("mission").alias("kind"), "status"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res

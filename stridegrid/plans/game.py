@@ -272,3 +272,13 @@ def _ensure_dir(spark) -> bool:
 
     work_dir(spark)
     return True
+
+
+def settle_order_book(spark: SparkSession, base: str) -> DataFrame:
+    combined = env_ops.latest_multiplier(MovementPipeline(spark, base).readings())
+    _ensure_dir(spark)
+    return S.settle_order_book(
+        _t(spark, base, "game_orders"), _t(spark, base, "zones"), _t(spark, base, "players"), combined,
+        _edges(spark, base).checkpoint(), _t(spark, base, "step_syncs"), _t(spark, base, "battles"),
+        _t(spark, base, "mission_claims"),
+    )
