@@ -142,9 +142,9 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The class of each document: ``id``, ``class_id`` (its smallest id) and ``n_links``.
 
-    Documents that share a band are compared with one of them, the hub, not with each other. Rounds
-    with other hubs follow for documents whose class still differs from the hub's, until a round
-    finds no new link. ``n_links`` counts a document's verified links. Null texts and texts without
+    Documents that share a band are compared with one of them, the hub, not with each other. In the
+    rounds that follow, each class in a band sends one document to be compared with a new hub of
+    another class, until a round finds no new link. ``n_links`` counts a document's verified links. Null texts and texts without
     words are alone in their class. Ids must be unique; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -168,22 +168,27 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     links, turn = None, 0
     while True:
         order = F.col("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-        now = members.join(classes, "id")
+        speakers = (
+            members.join(classes, "id")
+            .groupBy("band", "label")
+            .agg(F.min(F.struct(order.alias("order"), "id")).alias("first"))
+            .select("band", "label", "first.order", "first.id")
+        )
         hubs = (
-            now.groupBy("band")
-            .agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-            .where("lo < hi")
+            speakers.groupBy("band")
+            .agg(F.min(F.struct("order", "id", "label")).alias("hub"), F.count("*").alias("n"))
+            .where("n > 1")
             .select("band", F.col("hub.id").alias("hub"), F.col("hub.label").alias("hub_label"))
         )
         pairs = (
-            now.join(hubs, "band")
+            speakers.join(hubs, "band")
             .where("label <> hub_label")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
             .distinct()
         )
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long")
         found = stored(found, "links")
-        if turn and found.isEmpty():
+        if turn > 1 and found.isEmpty():
             break
         links = found if links is None else links.union(found).distinct()
         own = components(links)
