@@ -188,13 +188,13 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         )
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long")
         found = stored(found, "links")
-        if turn > 1 and found.isEmpty():
+        if turn and found.isEmpty():
             break
         links = found if links is None else links.union(found).distinct()
-        own = components(links)
-        classes = stored(
-            classes.select("id").join(own, "id", "left").select("id", F.coalesce("label", "id").alias("label")), "classes"
-        )
+        label = classes.select("id", "label")
+        bridges = found.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+        merged = components(bridges).toDF("label", "least")
+        classes = stored(classes.join(merged, "label", "left").select("id", F.coalesce("least", "label").alias("label")), "classes")
         turn += 1
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("n_links"))
     return (
