@@ -20,14 +20,14 @@ def haversine_m(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_M) -> Colum
     dphi = F.radians(lat2 - lat1)
     dlam = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlam / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(a))
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def haversine_py(lat1: float, lon1: float, lat2: float, lon2: float, radius: float = EARTH_RADIUS_M) -> float:
     dphi = math.radians(lat2 - lat1)
     dlam = math.radians(lon2 - lon1)
     a = math.sin(dphi / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(dlam / 2) ** 2
-    return 2 * radius * math.asin(math.sqrt(a))
+    return 2 * radius * math.asin(math.sqrt(min(a, 1.0)))
 
 
 def speed_kmh(distance_m: Column, seconds: Column) -> Column:

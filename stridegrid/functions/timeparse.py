@@ -1,7 +1,7 @@
 """ISO-8601 text to UTC timestamps.
 
-Accepted: a date, optionally followed by ``T`` or a space and ``HH:MM:SS`` with an optional
-fraction, optionally followed by ``Z`` or a ``+HH:MM`` offset. No offset means UTC (the
+Accepted: a date, optionally followed by ``T`` or a space and ``HH:MM`` with optional seconds
+and fraction, optionally followed by ``Z`` or a ``+HH:MM`` offset. No offset means UTC (the
 session time zone is UTC). Anything else is null, never an error.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def iso_timestamp(text: Column) -> Column:

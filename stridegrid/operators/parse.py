@@ -15,7 +15,7 @@ from stridegrid.functions.timeparse import iso_timestamp
 MOVEMENT_SOURCE = "player-movements"
 ENVIRONMENT_SOURCE = "environmental"
 
-_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 

@@ -1,28 +1,31 @@
 """Distributed global ranking without a single-partition window.
 
-Rows are range-partitioned on the order, numbered inside each partition, and shifted by the
-row counts of the partitions before them. Only one count per partition reaches the
-partition-offset scan, so no task ever holds the whole input.
+Rows are range-partitioned on the order, numbered inside each partition and written once; each
+number is then shifted by the row counts of the partitions before its own. Counts and numbers come
+from the same written copy, since a second range shuffle may sample other bounds. Only one count per
+partition reaches the offset scan, so no task ever holds the whole input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridegrid.session import scratch_path
+
 
 def global_rank(df: DataFrame, order: list[str], out: str = "rank0", partitions: int | None = None) -> DataFrame:
     """Add a 0-based rank in ``order`` (ascending; ties must already be broken by the order)."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    ided = ided.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = ided.groupBy("_part").agg(F.count("*").alias("_n"))
+    mid = F.monotonically_increasing_id()
+    path = scratch_path(spark, "ranked")
+    ranged.withColumn("_mid", mid).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_mid", 33))
+    counts = rows.groupBy("_part").agg(F.count("*").alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     # One row per partition: a bounded side.
-    return ided.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_off") + F.col("_local")).drop(
-        "_mid", "_part", "_local", "_off"
-    )
+    return rows.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_off") + local).drop("_mid", "_part", "_off")

@@ -327,3 +327,27 @@ def trajectory_legs(moves: DataFrame, cfg: GameConfig = DEFAULT_CONFIG) -> DataF
         F.coalesce(d, F.lit(0.0)).alias("distance_m"),
         F.coalesce(speed_kmh(d, seconds_between(F.col("_pts"), F.col("ts"))), F.lit(0.0)).alias("speed_kmh"),
     )
+
+
+def gps_steps(moves: DataFrame, cfg: GameConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Steps walked from GPS fixes alone, per player and minute of the later fix.
+
+    Each leg of over 2 m adds its distance in strides of 0.75 m, rounded half up; minutes without
+    steps have no row. ``moves`` has one row per ``seq``.
+    """
+    from pyspark.sql import Window
+
+    from stridegrid.functions.geo import haversine_m
+
+    w = Window.partitionBy("player_id").orderBy("ts", "seq")
+    fixes = moves.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "player_id", "ts", "seq", "latitude", "longitude",
+        F.lag("latitude").over(w).alias("_plat"), F.lag("longitude").over(w).alias("_plon"),
+    )
+    metres = haversine_m("_plat", "_plon", "latitude", "longitude", cfg.earth_radius_m)
+    steps = F.when(metres > 2, F.floor(metres / 0.75 + 0.5)).otherwise(0)
+    return (
+        fixes.groupBy("player_id", F.window("ts", "60 seconds")["start"].alias("window_start"))
+        .agg(F.sum(steps).cast("bigint").alias("steps"))
+        .where("steps > 0")
+    )

@@ -215,7 +215,8 @@ def settle_expired_battles(battles: DataFrame, zones: DataFrame, as_of) -> DataF
     due = battles.where((F.col("result") == "ongoing") & F.col("ends_at").isNotNull() & (F.col("ends_at") <= ts))
     first = due.groupBy("zone_id").agg(F.min(F.struct("ends_at", "id")).alias("_first"))
     z = zones.select(F.col("id").alias("_zid"), F.col("owner_clan_id").alias("_zowner"), F.col("defense_level").alias("_zd"))
-    j = due.join(first, "zone_id", "left").join(z, F.col("zone_id") == F.col("_zid"), "left")
+    first = first.withColumnRenamed("zone_id", "_fid")
+    j = due.join(first, F.col("zone_id").eqNullSafe(F.col("_fid")), "left").join(z, F.col("zone_id") == F.col("_zid"), "left")
     judged = F.struct("ends_at", "id") == F.col("_first")
     no_dice = (F.coalesce(F.size("attacker_rolls"), F.lit(0)) <= 0) | (F.coalesce(F.size("defender_rolls"), F.lit(0)) <= 0)
     d = F.coalesce(F.col("_zd"), F.lit(0))

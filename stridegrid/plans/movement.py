@@ -59,7 +59,8 @@ class MovementPipeline:
         pm = self.parsed_moves(distinct=False).where(F.col("reason").isNotNull())
         pe = parse_ops.parse_environment(self.raw_env(), distinct=False).where(F.col("reason").isNotNull())
         parse_rejects = parse_ops.parse_rejects(pm, pe).dropDuplicates(["seq", "source"])
-        gate = self.folded(with_payload=True).where(~F.col("accepted"))
+        moves = self.usable_moves().withColumn("env_multiplier", F.lit(None).cast("double"))
+        gate = scoring.fold_by_player(moves, self.cfg, ("payload",)).where(~F.col("accepted"))
         return parse_rejects.unionByName(parse_ops.speed_rejects(gate, self.cfg.speed_limit_kmh))
 
 
@@ -85,6 +86,11 @@ def trajectory_legs(spark: SparkSession, base: str) -> DataFrame:
     return scoring.trajectory_legs(parse_ops.movements(p.parsed_moves()), p.cfg)
 
 
+def gps_steps(spark: SparkSession, base: str) -> DataFrame:
+    p = MovementPipeline(spark, base)
+    return scoring.gps_steps(parse_ops.movements(p.parsed_moves()), p.cfg)
+
+
 def attach_multiplier(spark: SparkSession, base: str) -> DataFrame:
     p = MovementPipeline(spark, base)
     moves = parse_ops.movements(p.parsed_moves()).select("seq", "ts")
