@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridegrid.operators import matches
 from stridegrid.operators import environment as env_ops
 from stridegrid.operators import parse as parse_ops
 from stridegrid.operators import players as P
@@ -282,3 +283,7 @@ def settle_order_book(spark: SparkSession, base: str) -> DataFrame:
         _edges(spark, base).checkpoint(), _t(spark, base, "step_syncs"), _t(spark, base, "battles"),
         _t(spark, base, "mission_claims"),
     )
+
+
+def match_summary(spark: SparkSession, base: str) -> DataFrame:
+    return matches.match_summary(read_table(spark, base, "match_logs"))
