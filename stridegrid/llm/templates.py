@@ -126,7 +126,8 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     """Documents that hold a benchmark item: ``id``, ``item_id``, ``n_windows``, ``share`` and ``changed``.
 
     ``items`` has ``item_id`` and ``text``. ``share`` is the part of the item's distinct windows found;
-    ``changed`` tells that most of it has other numbers, names or units; these must then match one to one. Items of fewer than ``WINDOW`` template
+    ``changed`` tells that most of it has other numbers, names or units; these must
+    match one to one, unless the document also holds the whole item unchanged. Items of fewer than ``WINDOW`` template
     words, null and empty texts match nothing. Repeated items are all reported. Works for benchmarks
     of any size: a bitmap of fixed size picks the documents' windows, then windows are joined.
     """
@@ -149,7 +150,7 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     return (
         found.join(sizes, "item_id")
         .withColumn("share", F.col("n_windows") / F.col("size"))
-        .where((F.col("share") >= SHARE) & (one_to_one | (F.col("n_same") / F.col("size") >= SHARE)))
+        .where((F.col("share") >= SHARE) & (one_to_one | (F.col("n_same") == F.col("size"))))
         .select("id", "item_id", "n_windows", "share", (F.col("n_same") / F.col("size") < SHARE).alias("changed"))
     )
 
