@@ -26,6 +26,18 @@ BANDS = 25
 ROWS = 5
 """Texts of similarity 0.8 share none of 25 bands of 5 values with a chance of 5 in 100,000."""
 
+LIKELY = 0.6
+"""Share of equal signature values from which on texts are compared; similar ones fall below once in millions."""
+
+BLOCK = 1_024
+"""Texts of one band whose signatures are compared together; larger bands are dealt anew in each round."""
+
+TASK_ROWS = 20_000
+"""Signatures that one task holds, about."""
+
+PARTNERS = 8
+"""Each round compares a text with so many times more partners than the round before."""
+
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of a column's texts, and the row of each. Texts of one to four words have one
@@ -101,17 +113,94 @@ def signatures(hashes: np.ndarray, rows: np.ndarray, texts: int, size: int = BAN
     return value.reshape(texts, size)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(hashes: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> list[bytes]:
+    """16 bytes that tell each row's bag from others; the id alone for rows without shingles."""
+    sums = np.zeros((len(ids), 2), np.uint64)
+    for place, salt in enumerate((0xA0761D6478BD642F, 0xD1342543DE82EF95)):
+        np.add.at(sums[:, place], rows, mix(hashes ^ np.uint64(salt)))
+    filled = np.bincount(rows, minlength=len(ids)) > 0
+    return [own.tobytes() if some else name.tobytes() for own, some, name in zip(sums, filled, ids, strict=True)]
+
+
+_SKETCHES = "id long, bag binary, sketch binary, bands array<long>"
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's bag digest, the last byte of each signature value, and its bands (none without shingles)."""
     for batch in arrowtext.pieces(batches, 1, 4 << 20):
         hashes, rows = bags(batch.column(1))
         values = signatures(hashes, rows, len(batch))
-        filled = np.unique(rows)
-        ids = batch.column(0).to_numpy()[filled]
-        for band in range(BANDS):
-            key = np.full(len(filled), band + 1, np.uint64)
-            for column in range(band * ROWS, (band + 1) * ROWS):
-                key = mix(key ^ values[filled, column])
-            yield pa.RecordBatch.from_arrays([ids, key.view(np.int64)], ["id", "band"])
+        keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(batch), 1))
+        for row in range(ROWS):
+            keys = mix(keys ^ values[:, row::ROWS])
+        filled = np.bincount(rows, minlength=len(batch)) > 0
+        ids = batch.column(0).to_numpy()
+        ends = np.append(0, np.cumsum(filled * BANDS)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0),
+                pa.array(_digests(hashes, rows, ids), pa.binary()),
+                pa.array([x.tobytes() for x in values.astype(np.uint8)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel().view(np.int64))),
+            ],
+            ["id", "bag", "sketch", "bands"],
+        )
+
+
+def _tree(sketches: np.ndarray) -> tuple[list[int], list[int]]:
+    """A spanning forest of the likely links, by highest estimated similarity."""
+    n = len(sketches)
+    best, other, waiting = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
+    left, right, at = [], [], 0
+    for _ in range(n - 1):
+        waiting[at], best[at] = False, -2
+        agree = (sketches == sketches[at]).sum(1)
+        closer = waiting & (agree > best)
+        best[closer], other[closer] = agree[closer], at
+        at = int(best.argmax())
+        if best[at] >= LIKELY * sketches.shape[1]:
+            left.append(at)
+            right.append(int(other[at]))
+    return left, right
+
+
+def _closest(sketches: np.ndarray, labels: np.ndarray, most: int) -> tuple[list[int], list[int], bool]:
+    """Likely links between classes: the ``most`` best of each text outside the largest class, and whether
+    there are more."""
+    names, which, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    left, right, more = [], [], False
+    for at in np.flatnonzero(which != sizes.argmax()) if len(names) > 1 else ():
+        agree = (sketches == sketches[at]).sum(1)
+        likely = np.flatnonzero((labels != labels[at]) & (agree >= LIKELY * sketches.shape[1]))
+        more |= len(likely) > most
+        chosen = likely[np.argsort(-agree[likely], kind="stable")[:most]]
+        left.extend([int(at)] * len(chosen))
+        right.extend(chosen.tolist())
+    return left, right, more
+
+
+def _proposed(most: int):
+    """Pairs worth comparing among the texts of each band's block; ``most`` 0: a spanning forest."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("band", "ascending"), ("block", "ascending"), ("id", "ascending")])
+        band, block, ids, labels = (group.column(c).to_numpy() for c in ("band", "block", "id", "label"))
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        cuts = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1]), [True]]))
+        sizes = np.diff(cuts)
+        two = cuts[:-1][sizes == 2]
+        two = two[(labels[two] != labels[two + 1]) & ((sketches[two] == sketches[two + 1]).sum(1) >= LIKELY * sketches.shape[1])]
+        left, right, more = two.tolist(), (two + 1).tolist(), [False] * len(two)
+        for low, high in zip(cuts[:-1][sizes > 2].tolist(), cuts[1:][sizes > 2].tolist(), strict=True):
+            own = sketches[low:high]
+            a, b, rest = _closest(own, labels[low:high], most) if most else (*_tree(own), False)
+            left.extend(low + x for x in a)
+            right.extend(low + x for x in b)
+            more.extend([rest] * len(a))
+        a, b = ids[left] if left else ids[:0], ids[right] if right else ids[:0]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": pa.array(more, pa.bool_())})
+
+    return run
 
 
 def _marked(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -142,16 +231,22 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The class of each document: ``id``, ``class_id`` (its smallest id) and ``n_links``.
 
-    Documents that share a band are compared with one of them, the hub, not with each other. In the
-    rounds that follow, each class in a band sends one document to be compared with a new hub of
-    another class, until a round finds no new link. ``n_links`` counts a document's verified links. Null texts and texts without
-    words are alone in their class. Ids must be unique; other columns are ignored.
+    Texts with equal bags count as one from the start. Signatures of texts that share a band are compared
+    in blocks of bounded size, which propose the pairs whose texts are then compared: first a spanning
+    forest of each block, then each text's best partners in other classes, more of them in each round,
+    until none are left. ``n_links`` counts the verified links of a document's text to different texts.
+    Null texts and texts without words are alone in their class. Ids must be unique; other columns are
+    ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    bands = stored(slim.mapInArrow(_bands, "id long, band long"), "bands")
-    shared = bands.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("band")
+    sketches = stored(slim.mapInArrow(_sketches, _SKETCHES), "sketches")
+    first = sketches.groupBy("bag").agg(F.min("id").alias("first"))
+    named = stored(sketches.select("id", "bag").join(first, "bag").select("id", "first"), "equal-texts")
+    distinct = sketches.join(named.where("id = first").select("id"), "id", "left_semi")
+    bands = stored(distinct.select("id", F.explode("bands").alias("band")), "bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(shared, "band"), "members")
     names = members.select(F.xxhash64("id").alias("name")).distinct()
     involved = spark.sparkContext.broadcast(hash_filter(names, "name"))
@@ -164,43 +259,35 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = slim.withColumn("name", F.xxhash64("id")).mapInArrow(chosen, "id long, text string")
     texts = stored(texts, "candidate-texts")
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
-    classes = members.select("id", F.col("id").alias("label")).distinct()
-    links, turn = None, 0
+    classes = sketches.join(members.select("id").distinct(), "id").select("id", F.col("id").alias("label"), "sketch")
+    classes = stored(classes, "classes")
+    groups = members.count() // TASK_ROWS + 1
+    links = tested = None
+    turn = 0
     while True:
-        order = F.col("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-        speakers = (
-            members.join(classes, "id")
-            .groupBy("band", "label")
-            .agg(F.min(F.struct(order.alias("order"), "id")).alias("first"))
-            .select("band", "label", "first.order", "first.id")
-        )
-        hubs = (
-            speakers.groupBy("band")
-            .agg(F.min(F.struct("order", "id", "label")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1")
-            .select("band", F.col("hub.id").alias("hub"), F.col("hub.label").alias("hub_label"))
-        )
-        pairs = (
-            speakers.join(hubs, "band")
-            .where("label <> hub_label")
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-            .distinct()
-        )
-        found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long")
+        block = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / BLOCK)).alias("block")
+        dealt = members.join(classes, "id").select("band", block, "id", "label", "sketch")
+        dealt = dealt.withColumn("group", F.pmod(F.xxhash64("band", "block"), F.lit(groups)))
+        pairs = dealt.groupBy("group").applyInArrow(_proposed(PARTNERS**turn if turn else 0), "a long, b long, more boolean")
+        pairs = stored(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
+        fresh = pairs.select("a", "b") if tested is None else pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        found = fresh.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long")
         found = stored(found, "links")
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.union(found).distinct()
-        label = classes.select("id", "label")
-        bridges = found.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
-        merged = components(bridges).toDF("label", "least")
-        classes = stored(classes.join(merged, "label", "left").select("id", F.coalesce("least", "label").alias("label")), "classes")
+        links = found if links is None else links.union(found)
+        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         turn += 1
+        if not found.isEmpty():
+            label = classes.select("id", "label")
+            bridges = found.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+            merged = components(bridges).toDF("label", "least")
+            classes = classes.join(merged, "label", "left").select("id", F.coalesce("least", "label").alias("label"), "sketch")
+            classes = stored(classes, "classes")
+        elif turn > 1 and pairs.where("more").isEmpty():
+            break
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("n_links"))
-    return (
-        slim.select("id")
-        .join(classes.join(ends, "id", "left"), "id", "left")
-        .select("id", F.coalesce("label", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    known = classes.select("id", "label").join(ends, "id", "left").withColumnRenamed("id", "first")
+    return named.join(known, "first", "left").select(
+        "id", F.coalesce("label", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
