@@ -36,7 +36,7 @@ TASK_ROWS = 20_000
 """Signatures that one task holds, about."""
 
 PARTNERS = 8
-"""Each round compares a text with so many times more partners than the round before."""
+"""Partners in other classes that a text is compared with in the second round; later ones take all of its block."""
 
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -233,8 +233,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Texts with equal bags count as one from the start. Signatures of texts that share a band are compared
     in blocks of bounded size, which propose the pairs whose texts are then compared: first a spanning
-    forest of each block, then each text's best partners in other classes, more of them in each round,
-    until none are left. ``n_links`` counts the verified links of a document's text to different texts.
+    forest of each block, then each text's best partners in other classes, then all of them, until none
+    are left. ``n_links`` counts the verified links of a document's text to different texts.
     Null texts and texts without words are alone in their class. Ids must be unique; other columns are
     ignored.
     """
@@ -268,7 +268,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         block = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / BLOCK)).alias("block")
         dealt = members.join(classes, "id").select("band", block, "id", "label", "sketch")
         dealt = dealt.withColumn("group", F.pmod(F.xxhash64("band", "block"), F.lit(groups)))
-        pairs = dealt.groupBy("group").applyInArrow(_proposed(PARTNERS**turn if turn else 0), "a long, b long, more boolean")
+        pairs = dealt.groupBy("group").applyInArrow(_proposed((0, PARTNERS)[turn] if turn < 2 else BLOCK * BLOCK), "a long, b long, more boolean")
         pairs = stored(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
         fresh = pairs.select("a", "b") if tested is None else pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
         found = fresh.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long")
