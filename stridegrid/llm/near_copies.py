@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridegrid.llm import arrowtext
 from stridegrid.llm.arrowtext import mix, powers, text_bytes, word_bounds, word_hashes
 from stridegrid.llm.components import components
-from stridegrid.llm.storage import hash_filter, maybe_in, stored
+from stridegrid.llm.storage import stored
 from stridegrid.session import ship_package
 from stridegrid.sources.tables import read_table
 
@@ -26,17 +26,8 @@ BANDS = 25
 ROWS = 5
 """Texts of similarity 0.8 share none of 25 bands of 5 values with a chance of 5 in 100,000."""
 
-LIKELY = 0.6
-"""Share of equal signature values from which on texts are compared; similar ones fall below once in millions."""
-
-BLOCK = 1_024
-"""Texts of one band whose signatures are compared together; larger bands are dealt anew in each round."""
-
-TASK_ROWS = 20_000
-"""Signatures that one task holds, about."""
-
-PARTNERS = 8
-"""Partners in other classes that a text is compared with in the second round; later ones take all of its block."""
+VOLUME = 1 << 20
+"""Shingles of a block, about: the texts of a band that one task compares at once."""
 
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,175 +113,162 @@ def _digests(hashes: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> list[byte
     return [own.tobytes() if some else name.tobytes() for own, some, name in zip(sums, filled, ids, strict=True)]
 
 
-_SKETCHES = "id long, bag binary, sketch binary, bands array<long>"
+_SKETCHES = "id long, bag binary, size long, bands array<long>"
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's bag digest, the last byte of each signature value, and its bands (none without shingles)."""
+    """Each text's bag digest, number of shingles and bands (none without shingles)."""
     for batch in arrowtext.pieces(batches, 1, 4 << 20):
         hashes, rows = bags(batch.column(1))
         values = signatures(hashes, rows, len(batch))
         keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(batch), 1))
         for row in range(ROWS):
             keys = mix(keys ^ values[:, row::ROWS])
-        filled = np.bincount(rows, minlength=len(batch)) > 0
-        ids = batch.column(0).to_numpy()
-        ends = np.append(0, np.cumsum(filled * BANDS)).astype(np.int32)
+        size = np.bincount(rows, minlength=len(batch))
+        ends = np.append(0, np.cumsum((size > 0) * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
-                pa.array(_digests(hashes, rows, ids), pa.binary()),
-                pa.array([x.tobytes() for x in values.astype(np.uint8)], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel().view(np.int64))),
+                pa.array(_digests(hashes, rows, batch.column(0).to_numpy()), pa.binary()),
+                pa.array(size),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[size > 0].ravel().view(np.int64))),
             ],
-            ["id", "bag", "sketch", "bands"],
+            ["id", "bag", "size", "bands"],
         )
 
 
-def _tree(sketches: np.ndarray) -> tuple[list[int], list[int]]:
-    """A spanning forest of the likely links, by highest estimated similarity."""
-    n = len(sketches)
-    best, other, waiting = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
-    left, right, at = [], [], 0
-    for _ in range(n - 1):
-        waiting[at], best[at] = False, -2
-        agree = (sketches == sketches[at]).sum(1)
-        closer = waiting & (agree > best)
-        best[closer], other[closer] = agree[closer], at
-        at = int(best.argmax())
-        if best[at] >= LIKELY * sketches.shape[1]:
-            left.append(at)
-            right.append(int(other[at]))
-    return left, right
-
-
-def _closest(sketches: np.ndarray, labels: np.ndarray, most: int) -> tuple[list[int], list[int], bool]:
-    """Likely links between classes: the ``most`` best of each text outside the largest class, and whether
-    there are more."""
-    names, which, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    left, right, more = [], [], False
-    for at in np.flatnonzero(which != sizes.argmax()) if len(names) > 1 else ():
-        agree = (sketches == sketches[at]).sum(1)
-        likely = np.flatnonzero((labels != labels[at]) & (agree >= LIKELY * sketches.shape[1]))
-        more |= len(likely) > most
-        chosen = likely[np.argsort(-agree[likely], kind="stable")[:most]]
-        left.extend([int(at)] * len(chosen))
-        right.extend(chosen.tolist())
-    return left, right, more
-
-
-def _proposed(most: int):
-    """Pairs worth comparing among the texts of each band's block; ``most`` 0: a spanning forest."""
-
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("band", "ascending"), ("block", "ascending"), ("id", "ascending")])
-        band, block, ids, labels = (group.column(c).to_numpy() for c in ("band", "block", "id", "label"))
-        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        cuts = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1]), [True]]))
-        sizes = np.diff(cuts)
-        two = cuts[:-1][sizes == 2]
-        two = two[(labels[two] != labels[two + 1]) & ((sketches[two] == sketches[two + 1]).sum(1) >= LIKELY * sketches.shape[1])]
-        left, right, more = two.tolist(), (two + 1).tolist(), [False] * len(two)
-        for low, high in zip(cuts[:-1][sizes > 2].tolist(), cuts[1:][sizes > 2].tolist(), strict=True):
-            own = sketches[low:high]
-            a, b, rest = _closest(own, labels[low:high], most) if most else (*_tree(own), False)
-            left.extend(low + x for x in a)
-            right.extend(low + x for x in b)
-            more.extend([rest] * len(a))
-        a, b = ids[left] if left else ids[:0], ids[right] if right else ids[:0]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": pa.array(more, pa.bool_())})
-
-    return run
-
-
-def _marked(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """A name for each row's n-th copy of a hash, so that bags compare as sets."""
-    names = np.sort(mix(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    head = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
-    nth = np.arange(len(names)) - np.repeat(head, np.diff(np.append(head, len(names))))
-    return mix(names + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-
-
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingle bags of each pair of texts; 0 without shingles."""
-    (a, at_a), (b, at_b) = bags(left), bags(right)
-    n = len(left)
-    size_a, size_b = np.bincount(at_a, minlength=n), np.bincount(at_b, minlength=n)
-    order = np.argsort(mix(a + at_a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    both = np.isin(_marked(a, at_a), _marked(b, at_b))
-    shared = np.bincount(at_a[order][both], minlength=n)
-    return shared / np.maximum(size_a + size_b - shared, 1)
-
-
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrowtext.pieces(batches, 2, 4 << 20):
-        near = similarities(batch.column(2), batch.column(3)) >= SIMILARITY
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near))
-
-
-def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The class of each document: ``id``, ``class_id`` (its smallest id) and ``n_links``.
-
-    Texts with equal bags count as one from the start. Signatures of texts that share a band are compared
-    in blocks of bounded size, which propose the pairs whose texts are then compared: first a spanning
-    forest of each block, then each text's best partners in other classes, then all of them, until none
-    are left. ``n_links`` counts the verified links of a document's text to different texts.
-    Null texts and texts without words are alone in their class. Ids must be unique; other columns are
-    ignored.
+def shingle_names(column: pa.Array) -> list[np.ndarray]:
+    """The bag of each text as a set: the n-th copy of a shingle has a name of its own."""
+    hashes, rows, counts = _counted(*bags(column))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    names = mix(np.repeat(hashes, counts) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    rows = np.repeat(rows, counts)
+    order = np.argsort(rows, kind="stable")
+    return np.split(names[order], np.cumsum(np.bincount(rows, minlength=len(column)))[:-1])
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrowtext.pieces(batches, 1, 4 << 20):
+        names = pa.array([x.tobytes() for x in shingle_names(batch.column(1))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), names], ["id", "names"])
+
+
+def near_links(names: list[np.ndarray], label: np.ndarray, seeks: np.ndarray, home: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the classes of a block's texts.
+
+    Each text that ``seeks`` is compared with all that are at ``home`` and not yet in its class. Two
+    classes get one link, however many of their texts are near copies.
+    """
+    size = np.array([len(x) for x in names])
+    owner = np.repeat(np.arange(len(names)), size)
+    codes = np.unique(np.concatenate(names), return_inverse=True)[1]
+    starts = np.cumsum(size) - size
+    own = np.zeros(len(codes), bool)
+    label = np.unique(label, return_inverse=True)[1]
+    links, current = [], -1
+    for at in np.flatnonzero(seeks):
+        if label[at] != current:
+            current = label[at]
+            others = home & (label != current)
+            open_codes, open_owner = (x[others[owner]] for x in (codes, owner))
+        if not len(open_codes):
+            continue
+        mine = codes[starts[at] : starts[at] + size[at]]
+        own[mine] = True
+        shared = np.bincount(open_owner[own[open_codes]], minlength=len(names))
+        own[mine] = False
+        near = np.flatnonzero(shared / np.maximum(size[at] + size - shared, 1) >= SIMILARITY)
+        if len(near):
+            joined, first = np.unique(label[near], return_index=True)
+            links.extend((int(at), int(x)) for x in near[first])
+            label[np.isin(label, joined)] = current
+            left = label[open_owner] != current
+            open_codes, open_owner = open_codes[left], open_owner[left]
+    return links
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block, which follow one another."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held else table
+        band, block = table.column("band").to_numpy(), table.column("block").to_numpy()
+        cuts = np.flatnonzero((band[1:] != band[:-1]) | (block[1:] != block[:-1])) + 1
+        for low, high in zip([0, *cuts], cuts, strict=False):
+            yield table.slice(low, high - low)
+        held = table.slice(cuts[-1] if len(cuts) else 0)
+    if held:
+        yield held
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        if len(block) == 1:
+            continue
+        ids, label, seeks, home = (block.column(c).to_numpy() for c in ("id", "label", "seeks", "home"))
+        names = [np.frombuffer(x, np.uint64) for x in block.column("names").to_pylist()]
+        links = np.array(near_links(names, label, seeks, home), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
+
+
+def _compare(dealt: DataFrame, names: DataFrame) -> DataFrame:
+    """Links found in each block of ``dealt``."""
+    rows = dealt.join(names, "id").select("band", "block", "id", "label", "seeks", "home", "names")
+    rows = rows.repartition("band", "block").sortWithinPartitions("band", "block")
+    return stored(rows.mapInArrow(_linked, "a long, b long"), "links")
+
+
+def _across_blocks(large: DataFrame, labels: DataFrame) -> DataFrame:
+    """Bands of several blocks dealt anew: texts outside a band's main class go to each of its blocks.
+
+    Any link still missing has such a text at one end, so none is lost, and the main class is not copied.
+    """
+    known = large.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    sizes = known.groupBy("band", "label").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    known = known.join(main, "band").withColumn("seeks", F.col("label") != F.col("main"))
+    every = F.when(F.col("seeks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    placed = known.withColumn("own", F.col("block")).withColumn("block", F.explode(every))
+    return placed.withColumn("home", F.col("block") == F.col("own"))
+
+
+def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", volume: int = VOLUME) -> DataFrame:
+    """The class of each document: ``id`` and ``class_id``, the smallest id of its class.
+
+    Texts with equal bags count as one from the start. Texts that share a band of their signatures are
+    compared shingle by shingle, in blocks of about ``volume`` shingles; bands that hold the same texts
+    are looked at once. Texts of a band that is larger than a block first meet those of their own block,
+    then those outside its main class meet all.
+
+    Null texts and texts without words are alone in their class. Rows without an id are left out, and
+    rows that repeat an id are texts of one document. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    slim = slim.where("id is not null")
     sketches = stored(slim.mapInArrow(_sketches, _SKETCHES), "sketches")
-    first = sketches.groupBy("bag").agg(F.min("id").alias("first"))
-    named = stored(sketches.select("id", "bag").join(first, "bag").select("id", "first"), "equal-texts")
-    distinct = sketches.join(named.where("id = first").select("id"), "id", "left_semi")
-    bands = stored(distinct.select("id", F.explode("bands").alias("band")), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(bands.join(shared, "band"), "members")
-    names = members.select(F.xxhash64("id").alias("name")).distinct()
-    involved = spark.sparkContext.broadcast(hash_filter(names, "name"))
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = maybe_in(involved.value, batch.column(2).to_numpy().view(np.uint64))
-            yield batch.select([0, 1]).filter(pa.array(keep))
-
-    texts = slim.withColumn("name", F.xxhash64("id")).mapInArrow(chosen, "id long, text string")
-    texts = stored(texts, "candidate-texts")
-    left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
-    classes = sketches.join(members.select("id").distinct(), "id").select("id", F.col("id").alias("label"), "sketch")
-    classes = stored(classes, "classes")
-    groups = members.count() // TASK_ROWS + 1
-    links = tested = None
-    turn = 0
-    while True:
-        block = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / BLOCK)).alias("block")
-        dealt = members.join(classes, "id").select("band", block, "id", "label", "sketch")
-        dealt = dealt.withColumn("group", F.pmod(F.xxhash64("band", "block"), F.lit(groups)))
-        pairs = dealt.groupBy("group").applyInArrow(_proposed((0, PARTNERS)[turn] if turn < 2 else BLOCK * BLOCK), "a long, b long, more boolean")
-        pairs = stored(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
-        fresh = pairs.select("a", "b") if tested is None else pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        found = fresh.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long")
-        found = stored(found, "links")
-        links = found if links is None else links.union(found)
-        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
-        turn += 1
-        if not found.isEmpty():
-            label = classes.select("id", "label")
-            bridges = found.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
-            merged = components(bridges).toDF("label", "least")
-            classes = classes.join(merged, "label", "left").select("id", F.coalesce("least", "label").alias("label"), "sketch")
-            classes = stored(classes, "classes")
-        elif turn > 1 and pairs.where("more").isEmpty():
-            break
-    ends = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("n_links"))
-    known = classes.select("id", "label").join(ends, "id", "left").withColumnRenamed("id", "first")
-    return named.join(known, "first", "left").select(
-        "id", F.coalesce("label", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    texts = sketches.groupBy("bag").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    texts = stored(texts, "distinct-texts")
+    bands = texts.select("id", "size", F.xxhash64("bag").alias("one"), F.xxhash64("bag", F.lit(1)).alias("two"), F.explode("bands").alias("band"))
+    groups = bands.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), F.sum("size").alias("size")
     )
+    groups = groups.where("n > 1").groupBy("n", "one", "two").agg(F.min("band").alias("band"), F.first("size").alias("size"))
+    groups = groups.select("band", F.ceil(F.col("size") / volume).alias("blocks"))
+    members = bands.select("id", "band").join(groups, "band")
+    members = stored(members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "members")
+    names = stored(slim.join(members.select("id").distinct(), "id").select("id", "text").mapInArrow(_named, "id long, names binary"), "bags")
+    alone = members.withColumns({"label": F.col("id"), "seeks": F.lit(True), "home": F.lit(True)})
+    links = _compare(alone, names)
+    labels = components(links)
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        labels = components(links.union(_compare(_across_blocks(large, labels), names)))
+    known = texts.select("bag", F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left")
+    return sketches.select("id", "bag").join(known, "bag").select("id", F.coalesce("label", "first").alias("class_id"))
 
 
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Near-copy class and number of links of every document."""
+    """Near-copy class of every document."""
     return near_copies(read_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")

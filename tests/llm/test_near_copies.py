@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from stridegrid.llm.components import components
-from stridegrid.llm.near_copies import bags, near_copies, signatures, similarities
+from stridegrid.llm.near_copies import VOLUME, bags, near_copies, near_links, shingle_names, signatures
 
 
 def bag(text):
@@ -45,24 +46,48 @@ def test_signatures_agree_as_often_as_bags_overlap():
         assert abs(np.mean(values[0] == values[i]) - jaccard(texts[0], texts[i])) < 0.04
 
 
-def test_similarities_match_counters():
+def classes(n, links):
+    label = list(range(n))
+    for a, b in links:
+        old, new = max(label[a], label[b]), min(label[a], label[b])
+        label = [new if x == old else x for x in label]
+    return label
+
+
+def brute_force(texts):
+    return classes(len(texts), [(i, j) for i in range(len(texts)) for j in range(i) if jaccard(texts[i], texts[j]) >= 0.8])
+
+
+def test_shared_names_match_counters():
     texts = made_up(random.Random(1))
-    right = texts[1:] + texts[:1]
-    got = similarities(pa.array(texts, pa.string()), pa.array(right, pa.string()))
-    assert np.allclose(got, [jaccard(a, b) for a, b in zip(texts, right)])
+    names = [set(x.tolist()) for x in shingle_names(pa.array(texts, pa.string()))]
+    for i in range(1, len(texts)):
+        a, b = names[i - 1], names[i]
+        assert len(a & b) / max(1, len(a | b)) == jaccard(texts[i - 1], texts[i])
 
 
-def test_classes_match_brute_force(spark):
-    texts = made_up(random.Random(2))
+def test_links_of_a_block_join_all_near_copies():
+    texts = [t for t in made_up(random.Random(3)) if bag(t)]
+    names, every = shingle_names(pa.array(texts)), np.ones(len(texts), bool)
+    links = near_links(names, np.arange(len(texts)), every, every)
+    assert classes(len(texts), links) == brute_force(texts)
+    assert len(links) == len(texts) - len(set(brute_force(texts)))
+
+
+@pytest.mark.parametrize("volume", [VOLUME, 500])
+def test_classes_match_brute_force(spark, volume):
+    rng = random.Random(2)
+    base = " ".join(f"w{rng.randrange(4000)}" for _ in range(120))
+    texts = made_up(rng) + [edited(rng, base, rng.randint(0, 6)) for _ in range(60)]
     docs = spark.createDataFrame([(i * 3, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, label int")
-    label = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if jaccard(texts[i], texts[j]) >= 0.8 and label[i] != label[j]:
-                old, new = max(label[i], label[j]), min(label[i], label[j])
-                label = [new if x == old else x for x in label]
-    got = {r.id: r.class_id for r in near_copies(docs).collect()}
-    assert got == {i * 3: x * 3 for i, x in enumerate(label)}
+    got = {r.id: r.class_id for r in near_copies(docs, volume=volume).collect()}
+    assert got == {i * 3: x * 3 for i, x in enumerate(brute_force(texts))}
+
+
+def test_rows_without_id_and_repeated_ids(spark):
+    rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (4, "other words"), (9, "other words"), (2, None)]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert {tuple(r) for r in got} == {(4, 4), (9, 4), (2, 2)}
 
 
 def test_empty_table(spark):
