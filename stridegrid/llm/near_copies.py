@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridegrid.llm import arrowtext
 from stridegrid.llm.arrowtext import mix, powers, text_bytes, word_bounds, word_hashes
 from stridegrid.llm.components import components
-from stridegrid.llm.storage import stored
+from stridegrid.llm.storage import hash_filter, maybe_in, stored
 from stridegrid.session import ship_package
 from stridegrid.sources.tables import read_table
 
@@ -147,10 +147,19 @@ def shingle_names(column: pa.Array) -> list[np.ndarray]:
     return np.split(names[order], np.cumsum(np.bincount(rows, minlength=len(column)))[:-1])
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrowtext.pieces(batches, 1, 4 << 20):
-        names = pa.array([x.tobytes() for x in shingle_names(batch.column(1))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), names], ["id", "names"])
+def _names_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``names`` of the texts whose id is ``wanted``, and of few others, without shuffling texts."""
+    keys = wanted.select(F.xxhash64("id").alias("key")).distinct()
+    bits = texts.sparkSession.sparkContext.broadcast(hash_filter(keys, "key"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(maybe_in(bits.value, batch.column(2).to_numpy().view(np.uint64))))
+            for part in arrowtext.pieces([batch], 1, 4 << 20):
+                names = pa.array([x.tobytes() for x in shingle_names(part.column(1))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), names], ["id", "names"])
+
+    return texts.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(named, "id long, names binary")
 
 
 def near_links(names: list[np.ndarray], label: np.ndarray, seeks: np.ndarray, home: np.ndarray) -> list[tuple[int, int]]:
@@ -255,10 +264,10 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), F.sum("size").alias("size")
     )
     groups = groups.where("n > 1").groupBy("n", "one", "two").agg(F.min("band").alias("band"), F.first("size").alias("size"))
-    groups = groups.select("band", F.ceil(F.col("size") / volume).alias("blocks"))
+    groups = stored(groups.select("band", F.ceil(F.col("size") / volume).alias("blocks")), "shared-bands")
     members = bands.select("id", "band").join(groups, "band")
     members = stored(members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "members")
-    names = stored(slim.join(members.select("id").distinct(), "id").select("id", "text").mapInArrow(_named, "id long, names binary"), "bags")
+    names = stored(_names_of(slim, members), "bags")
     alone = members.withColumns({"label": F.col("id"), "seeks": F.lit(True), "home": F.lit(True)})
     links = _compare(alone, names)
     labels = components(links)
