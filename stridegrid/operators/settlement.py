@@ -281,6 +281,15 @@ def apply_zone_changes(zones: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def apply_fortifications(zones: DataFrame, settled: DataFrame) -> DataFrame:
+    """Next zone snapshot after the applied moves; armies sent from a zone to itself change nothing."""
+    moves = settled.where((F.col("status") == "applied") & (F.col("from_zone_id") != F.col("zone_id")))
+    left = moves.select(F.col("from_zone_id").alias("zone_id"), F.lit(None).cast("string").alias("new_owner"),
+                        F.col("source_after").alias("new_defense"))
+    reached = moves.select("zone_id", F.col("target_owner").alias("new_owner"), F.col("target_after").alias("new_defense"))
+    return apply_zone_changes(zones, left.unionByName(reached))
+
+
 def settle_order_book(orders: DataFrame, zones: DataFrame, players: DataFrame, combined: DataFrame,
                       edges: DataFrame, syncs: DataFrame, battles: DataFrame, claims: DataFrame) -> DataFrame:
     """One round of mixed orders: placements, fortifications, claims, attacks and mission
@@ -297,10 +306,7 @@ def settle_order_book(orders: DataFrame, zones: DataFrame, players: DataFrame, c
         "zone_id", "new_owner", "new_defense")).checkpoint()
     fo = settle_fortifications(orders, z, players)
     out.append(fo.select("order_id", F.lit("fortify").alias("kind"), "status"))
-    ok = fo.where(F.col("status") == "applied")
-    z = apply_zone_changes(z, ok.select(F.col("from_zone_id").alias("zone_id"), F.lit(None).cast("string").alias("new_owner"),
-                                        F.col("source_after").alias("new_defense")).unionByName(
-        ok.select("zone_id", F.col("target_owner").alias("new_owner"), F.col("target_after").alias("new_defense")))).checkpoint()
+    z = apply_fortifications(z, fo).checkpoint()
     cl = settle_claims(orders, z, players)
     out.append(cl.select("order_id", F.lit("claim").alias("kind"), "status"))
     z = apply_zone_changes(z, cl.where(F.col("status") == "claimed").select("zone_id", "new_owner", "new_defense")).checkpoint()
