@@ -1,13 +1,14 @@
 """Benchmark items in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words stay in
-lower case. Windows of template words that a document shares with a benchmark item are joined by
+lower case. The first word of a sentence is read both as a word and as a name. Windows of template words that a document shares with a benchmark item are joined by
 hash; what stands in the placeholders must then translate one to one from item to document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,20 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(word_hashes(data, bounds[:-1], bounds[1:]))
 
 
-def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of a column's texts, whether each is a placeholder, what it stood for, and each
-    text's first word. A capital letter marks a name, except at the start of a sentence."""
+class Words(NamedTuple):
+    """Words of a column's texts: hashes, what they may stand for, and each text's first word."""
+
+    own: np.ndarray
+    number: np.ndarray
+    unit: np.ndarray
+    capital: np.ndarray
+    opens: np.ndarray
+    """Whether a sentence starts here."""
+    first: np.ndarray
+
+
+def split_words(column: pa.Array) -> Words:
+    """The words of a column's texts, in lower case."""
     data, bounds = text_bytes(column)
     kind = _KIND[data]
     edge = np.ones(len(data) + 1, bool)
@@ -65,7 +77,8 @@ def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     word = kind[starts] != _OTHER if len(starts) else np.zeros(0, bool)
     starts, ends = starts[word], ends[word]
     if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
+        none = np.empty(0, bool)
+        return Words(np.empty(0, np.uint64), none, none, none, none, np.zeros(len(bounds), np.int64))
     own = word_hashes(_LOWER[data], starts, ends)
     number = kind[starts] == _DIGIT
     stops = np.zeros(len(data) + 1, np.int64)
@@ -74,14 +87,27 @@ def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     first = np.searchsorted(starts, bounds)
     opens[first[:-1][first[:-1] < len(starts)]] = True
     capital = (data[starts] >= 65) & (data[starts] <= 90)
-    name = capital & ~opens
     units = _unit_hashes()
     known = units[np.minimum(np.searchsorted(units, own), len(units) - 1)] == own
     unit = np.append(False, number[:-1]) & known & ~number
+    return Words(own, number, unit, capital, opens, first)
+
+
+def template(words: Words, openers: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words, whether each is a placeholder, what it stood for, and each text's first word.
+
+    A capital letter marks a name. At the start of a sentence it may also mark any other word, so
+    there it only counts in the reading with ``openers``.
+    """
+    own, number, unit, capital, opens, first = words
+    if not len(own):
+        return own, number, own, first
+    name = capital if openers else capital & ~opens
     slot = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    heads = np.zeros(len(starts) + 1, bool)
+    heads = np.zeros(len(own) + 1, bool)
     heads[first] = True
-    more = np.append(False, (slot[1:] == slot[:-1]) & (slot[1:] > 0)) & ~heads[:-1]  # one placeholder for "New York"
+    heads = heads[:-1] | (opens & (slot == _NAME))
+    more = np.append(False, (slot[1:] == slot[:-1]) & (slot[1:] > 0)) & ~heads  # one placeholder for "New York"
     keep = np.append(0, np.cumsum(~more))
     group = keep[1:] - 1
     value = np.zeros(keep[-1], np.uint64)
@@ -90,36 +116,43 @@ def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return np.where(slot > 0, mix(slot), value), slot > 0, value, keep[first]
 
 
-def _windows(item: bool, wanted=None):
-    """Template windows of texts; short items have one window. Those of documents only if wanted."""
+def _windows(wanted=None):
+    """Template windows of texts in both readings. Those of documents only if wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        up, down = powers()
         for batch in arrowtext.pieces(batches, 1, 4 << 20):
-            words, slots, values, firsts = template(batch.column(1))
+            words = split_words(batch.column(1))
             ids = batch.column(0).to_numpy()
-            for base in range(0, max(1, len(words) - WINDOW + 1), arrowtext.CHUNK):
-                part = words[base : base + arrowtext.CHUNK + WINDOW - 1]
-                if len(part) < WINDOW:
-                    continue
-                prefix = np.append(np.uint64(0), np.cumsum(part * up[: len(part)], dtype=np.uint64))
-                hashes = mix((prefix[WINDOW:] - prefix[:-WINDOW]) * down[: len(part) - WINDOW + 1])
-                at = np.arange(base, base + len(hashes))
-                row = np.searchsorted(firsts, at, "right") - 1
-                filled = np.append(0, np.cumsum(slots[base : base + len(part)]))
-                keep = (at + WINDOW <= firsts[row + 1]) & (filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERALS)
-                if wanted is not None:
-                    keep &= maybe_in(wanted.value, hashes)
-                at, row, hashes = at[keep], row[keep], hashes[keep]
-                inside = at[:, None] + np.arange(WINDOW)
-                held = np.where(slots[inside], values[inside], np.uint64(0)).view(np.int64)
-                held = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), WINDOW).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids[row], at - firsts[row], hashes.view(np.int64), held], ["id", "place", "hash", "held"])
+            for openers in (False, True):
+                yield from read(ids, openers, *template(words, openers))
+
+    def read(ids, openers, words, slots, values, firsts) -> Iterator[pa.RecordBatch]:
+        up, down = powers()
+        for base in range(0, max(1, len(words) - WINDOW + 1), arrowtext.CHUNK):
+            part = words[base : base + arrowtext.CHUNK + WINDOW - 1]
+            if len(part) < WINDOW:
+                continue
+            prefix = np.append(np.uint64(0), np.cumsum(part * up[: len(part)], dtype=np.uint64))
+            hashes = mix((prefix[WINDOW:] - prefix[:-WINDOW]) * down[: len(part) - WINDOW + 1])
+            at = np.arange(base, base + len(hashes))
+            row = np.searchsorted(firsts, at, "right") - 1
+            filled = np.append(0, np.cumsum(slots[base : base + len(part)]))
+            keep = (at + WINDOW <= firsts[row + 1]) & (filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERALS)
+            if wanted is not None:
+                keep &= maybe_in(wanted.value, hashes)
+            at, row, hashes = at[keep], row[keep], hashes[keep]
+            inside = at[:, None] + np.arange(WINDOW)
+            held = np.where(slots[inside], values[inside], np.uint64(0)).view(np.int64)
+            held = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), WINDOW).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [ids[row], np.full(len(at), openers), at - firsts[row], hashes.view(np.int64), held],
+                ["id", "openers", "place", "hash", "held"],
+            )
 
     return run
 
 
-_SCHEMA = "id long, place long, hash long, held array<long>"
+_SCHEMA = "id long, openers boolean, place long, hash long, held array<long>"
 
 
 def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -134,24 +167,26 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     spark = docs.sparkSession
     ship_package(spark)
     known = items.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    known = stored(known.mapInArrow(_windows(True), _SCHEMA), "item-windows")
+    known = stored(known.mapInArrow(_windows(), _SCHEMA), "item-windows")
     wanted = spark.sparkContext.broadcast(hash_filter(known, "hash"))
     slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = slim.mapInArrow(_windows(False, wanted), _SCHEMA)
-    sizes = known.groupBy("id").agg(F.countDistinct("hash").alias("size")).withColumnRenamed("id", "item_id")
-    met = found.join(known.select(F.col("id").alias("item_id"), "hash", F.col("held").alias("item_held")), "hash")
+    found = slim.mapInArrow(_windows(wanted), _SCHEMA)
+    sizes = known.groupBy("id", "openers").agg(F.countDistinct("hash").alias("size")).withColumnRenamed("id", "item_id")
+    met = found.join(known.select(F.col("id").alias("item_id"), "openers", "hash", F.col("held").alias("item_held")), ["hash", "openers"])
     pairs = F.array_distinct(F.filter(F.arrays_zip("item_held", "held"), lambda x: x["held"] != 0))
-    found = met.groupBy("id", "item_id").agg(
+    found = met.groupBy("id", "item_id", "openers").agg(
         F.countDistinct("hash").alias("n_windows"),
         F.countDistinct(F.when(F.col("held") == F.col("item_held"), F.col("hash"))).alias("n_same"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     one_to_one = (F.size(F.array_distinct("pairs.item_held")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.held")) == F.size("pairs"))
     return (
-        found.join(sizes, "item_id")
+        found.join(sizes, ["item_id", "openers"])
         .withColumn("share", F.col("n_windows") / F.col("size"))
         .where((F.col("share") >= SHARE) & (one_to_one | (F.col("n_same") == F.col("size"))))
-        .select("id", "item_id", "n_windows", "share", (F.col("n_same") / F.col("size") < SHARE).alias("changed"))
+        .groupBy("id", "item_id")
+        .agg(F.max(F.struct("share", F.col("n_same") / F.col("size"), "n_windows")).alias("best"))
+        .select("id", "item_id", "best.n_windows", "best.share", (F.col("best")["col2"] < SHARE).alias("changed"))
     )
 
 

@@ -17,6 +17,14 @@ def test_changed_values_are_found_and_inconsistent_ones_are_not(spark):
     assert leaks(docs.limit(0), items).count() == 0 and leaks(docs, items.limit(0)).count() == 0
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    rows = [(1, item.replace("Tom", "Ana")), (2, item.lower()), (3, item.replace("Tom buys", "Ana buys"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    assert {r.id: r.changed for r in leaks(docs, items).collect()} == {1: True, 2: False}
+
+
 def test_corpus_leaks_match_a_plain_text_search(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{base}/documents.parquet").collect()
