@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words stay in
 lower case. The first word of a sentence is read both as a word and as a name. Windows of template words that a document shares with a benchmark item are joined by
-hash; what stands in the placeholders must then translate one to one from item to document.
+hash; what stands in the placeholders must then translate one to one from the item to its copy.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridegrid.llm import arrowtext
@@ -155,12 +155,25 @@ def _windows(wanted=None):
 _SCHEMA = "id long, openers boolean, place long, hash long, held array<long>"
 
 
+def _parts() -> Column:
+    """Parts of a document in which a shared window may belong to one copy of the item.
+
+    A copy shifts all places by the same number, or by nearly the same if words were added or left
+    out. So the parts are the whole document, overlapping ranges of shifts that are too short for two
+    copies in a row, and each single shift, which also tells apart phrases that the item repeats.
+    """
+    shift = F.col("place") - F.col("item_place")
+    near = F.floor(shift / F.floor(F.col("length") / 2))
+    part = [(0, F.lit(0)), (1, near), (1, near + 1), (2, shift)]
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in part))
+
+
 def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: ``id``, ``item_id``, ``n_windows``, ``share`` and ``changed``.
 
     ``items`` has ``item_id`` and ``text``. ``share`` is the part of the item's distinct windows found;
     ``changed`` tells that most of it has other numbers, names or units; these must
-    match one to one, unless the document also holds the whole item unchanged. Items of fewer than ``WINDOW`` template
+    match one to one within a copy, unless the document also holds the whole item unchanged. Items of fewer than ``WINDOW`` template
     words, null and empty texts match nothing. Repeated items are all reported. Works for benchmarks
     of any size: a bitmap of fixed size picks the documents' windows, then windows are joined.
     """
@@ -171,22 +184,24 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     wanted = spark.sparkContext.broadcast(hash_filter(known, "hash"))
     slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     found = slim.mapInArrow(_windows(wanted), _SCHEMA)
-    sizes = known.groupBy("id", "openers").agg(F.countDistinct("hash").alias("size")).withColumnRenamed("id", "item_id")
-    met = found.join(known.select(F.col("id").alias("item_id"), "openers", "hash", F.col("held").alias("item_held")), ["hash", "openers"])
+    item = known.groupBy("id", "openers").agg(F.countDistinct("hash").alias("size"), (F.max("place") + WINDOW).alias("length"))
+    held = known.select(F.col("id").alias("item_id"), "openers", "hash", F.col("place").alias("item_place"), F.col("held").alias("item_held"))
+    met = found.join(held, ["hash", "openers"]).join(item.withColumnRenamed("id", "item_id"), ["item_id", "openers"])
     pairs = F.array_distinct(F.filter(F.arrays_zip("item_held", "held"), lambda x: x["held"] != 0))
-    found = met.groupBy("id", "item_id", "openers").agg(
+    found = met.withColumn("part", F.explode(_parts())).groupBy("id", "item_id", "openers", "part").agg(
+        F.first("size").alias("size"),
         F.countDistinct("hash").alias("n_windows"),
         F.countDistinct(F.when(F.col("held") == F.col("item_held"), F.col("hash"))).alias("n_same"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     one_to_one = (F.size(F.array_distinct("pairs.item_held")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.held")) == F.size("pairs"))
     return (
-        found.join(sizes, ["item_id", "openers"])
-        .withColumn("share", F.col("n_windows") / F.col("size"))
-        .where((F.col("share") >= SHARE) & (one_to_one | (F.col("n_same") == F.col("size"))))
+        found.withColumn("share", F.col("n_windows") / F.col("size"))
+        .withColumn("same", F.col("n_same") / F.col("size"))
+        .where((F.col("share") >= SHARE) & (one_to_one | (F.col("same") == 1)))
         .groupBy("id", "item_id")
-        .agg(F.max(F.struct("share", F.col("n_same") / F.col("size"), "n_windows")).alias("best"))
-        .select("id", "item_id", "best.n_windows", "best.share", (F.col("best")["col2"] < SHARE).alias("changed"))
+        .agg(F.max(F.struct("share", "same", "n_windows")).alias("best"))
+        .select("id", "item_id", "best.n_windows", "best.share", (F.col("best.same") < SHARE).alias("changed"))
     )
 
 

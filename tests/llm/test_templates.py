@@ -25,6 +25,15 @@ def test_names_that_open_sentences_may_change(spark):
     assert {r.id: r.changed for r in leaks(docs, items).collect()} == {1: True, 2: False}
 
 
+def test_each_copy_may_change_values_in_its_own_way(spark):
+    third = OTHER.replace("40", "50").replace("Ana", "Bo")
+    longer = [x.replace("blue rope", "very blue rope") for x in (OTHER, third)]
+    rows = [(1, f"{OTHER} {third}"), (2, " ".join(longer)), (3, f"{MIXED} {MIXED}"), (4, f"{MIXED} {OTHER}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    assert {(r.id, r.changed) for r in leaks(docs, items).collect()} == {(1, True), (2, True), (4, True)}
+
+
 def test_corpus_leaks_match_a_plain_text_search(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{base}/documents.parquet").collect()
