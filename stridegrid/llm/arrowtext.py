@@ -26,8 +26,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(_SPAN, base, np.uint64)
+def _powers(base: int, size: int) -> np.ndarray:
+    steps = np.full(size, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
@@ -35,10 +35,11 @@ def _powers(base: int) -> np.ndarray:
 _POWERS: list[np.ndarray] = []
 
 
-def powers() -> tuple[np.ndarray, np.ndarray]:
-    """``BASE**i`` and ``BASE**-i``; built once in each process."""
-    if not _POWERS:
-        _POWERS.extend((_powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))))
+def powers(size: int = _SPAN) -> tuple[np.ndarray, np.ndarray]:
+    """``BASE**i`` and ``BASE**-i`` for at least ``size`` values of ``i``; built again in a process only if too short."""
+    if not _POWERS or len(_POWERS[0]) < size:
+        size = max(size, _SPAN)
+        _POWERS[:] = (_powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size))
     return _POWERS[0], _POWERS[1]
 
 

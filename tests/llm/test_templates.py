@@ -34,6 +34,16 @@ def test_each_copy_may_change_values_in_its_own_way(spark):
     assert {(r.id, r.changed) for r in leaks(docs, items).collect()} == {(1, True), (2, True), (4, True)}
 
 
+def test_items_without_windows_are_found_word_for_word(spark):
+    texts = ["What is the capital of Australia?", "12 + 7 - 3 + 9 - 4 = ?", "小明有五个苹果。", "谁?", "?!"]
+    near = ["What is the capital of Austria?", "12 + 7 - 3 - 9 - 4 = ?", "小明有五个梨。", "你?", "?!"]
+    docs = [(i, f"Task 7: {t} Think first.") for i, t in enumerate(texts)] + [(i + 10, f"问{t}") for i, t in enumerate(near)]
+    docs = spark.createDataFrame([*docs, (20, f"问题{texts[2]}答")], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    got = {(r.id, r.item_id, r.share, r.changed) for r in leaks(docs, items).collect()}
+    assert got == {(i, i % 18, 1.0, False) for i in (0, 1, 2, 3, 20)}
+
+
 def test_corpus_leaks_match_a_plain_text_search(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{base}/documents.parquet").collect()
