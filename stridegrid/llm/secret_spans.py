@@ -99,7 +99,7 @@ def randomness(runs: DataFrame) -> DataFrame:
 
 
 def discoveries(tested: DataFrame) -> DataFrame:
-    """Runs that count as random.
+    """Runs that count as random. Each distinct run must come once, or its copies shift the limit for all.
 
     Truly random runs have even p-values, so twice the number above one half estimates them all. What
     exceeds their expected number above a limit is false; of each encoding and length class the
@@ -134,7 +134,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     free = "filter(runs, r -> not exists(known, b -> b.start < r.end and r.start < b.end))"
     rows = stored(rows.select("id", F.expr(slim).alias("base"), F.expr(free).alias("runs")), "secret-candidates")
     runs = rows.select("id", F.explode("runs").alias("run")).select("id", "run.start", "run.kind", "run.end", "run.hit")
-    more = discoveries(stored(randomness(runs), "tested-runs")).groupBy("id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
+    random = discoveries(stored(randomness(runs.select("hit").distinct()), "tested-runs")).select("hit")
+    more = runs.join(random, "hit").groupBy("id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
     return (
         rows.select("id", "base")
         .join(more, "id", "left")
