@@ -6,7 +6,7 @@ are blanked, and what is left is encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridegrid.llm import encoding, languages, near_copies, secret_spans, templates
@@ -25,9 +25,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    Of rows that repeat an id and its text, the first in the order of the other columns stays.
+    """
     copies = near_copies.near_copies(docs).where("id <> class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(0)]
+    place = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(*others))
+    return kept.withColumn("place", place).where("place = 1 or doc_id is null").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +46,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank secrets in the texts; every document stays."""
-    spans = secret_spans.find_secrets(docs).where("size(spans) > 0").select(F.col("id").alias("doc_id"), "spans")
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")  # ids may repeat
+    spans = secret_spans.find_secrets(rows, "row").where("size(spans) > 0").select(F.col("id").alias("row"), "spans")
     text = F.when(F.col("spans").isNotNull(), secret_spans.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    blanked = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    blanked = rows.join(spans, "row", "left").withColumn("text", text)
     return blanked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
