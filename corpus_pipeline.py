@@ -18,10 +18,14 @@ CLEAR_SHARE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts with a main language; fill in ``lang`` where it is missing."""
+    """Keep texts with a main language; fill in ``lang`` where it is missing.
+
+    Documents without an id get one, from the smallest long up, so that later stages can tell them apart.
+    """
     named = languages.identify(docs, languages.fit(docs, F.lit(True)))
     clear = named.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= CLEAR_SHARE))
-    return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    number = F.lit(-(2**63)) + F.monotonically_increasing_id()
+    return clear.withColumns({"lang": F.coalesce("lang", "lang_pred"), "doc_id": F.coalesce("doc_id", number)}).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ Both removers look for windows of fixed length (bytes or words) that also start
    settled by counting the hashes of their windows, which spreads over the cluster.
 4. What was found goes back to the documents by their ids.
 
-Ids must be unique. Null texts count as empty. Other columns of the input are ignored.
+Ids must be unique, but may be missing: texts without an id count as later than all others. Null texts count as empty. Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -336,7 +336,12 @@ def without_repeats(
     and ``kept`` (the remaining bytes; for words, the remaining words joined by one space).
     """
     slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    parts = repeated_parts(slim, words, window, gram, crowded)
-    return slim.join(parts, "id", "left").mapInArrow(
+    keyed = slim.withColumn("key", F.col("id"))
+    if not slim.where("id is null").isEmpty():
+        last = F.lit(2**63 - 1) - F.monotonically_increasing_id()
+        nameless = stored(slim.where("id is null").withColumn("key", last), "texts-without-id")
+        keyed = keyed.where("id is not null").unionByName(nameless)
+    parts = repeated_parts(keyed.select(F.col("key").alias("id"), "text"), words, window, gram, crowded)
+    return keyed.join(parts.withColumnRenamed("id", "key"), "key", "left").select("id", "text", "parts").mapInArrow(
         _cut(words, window), "id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

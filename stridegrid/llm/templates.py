@@ -181,11 +181,11 @@ def _windows(wanted=None, sizes=()):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrowtext.pieces(batches, 1, 4 << 20):
             words = split_words(batch.column(1))
-            ids = batch.column(0).to_numpy()
+            ids = batch.column(0)
             for reading in (_OPENERS_ARE_WORDS, _OPENERS_ARE_NAMES):
                 yield from read(ids, reading, *template(words, reading == _OPENERS_ARE_NAMES))
             for reading, row, place, hashes in _whole_items(words) if wanted is None else _whole_copies(words, sizes, wanted.value):
-                yield rows(ids[row], reading, place, hashes, np.zeros((len(row), WINDOW), np.int64))
+                yield rows(ids.take(pa.array(row)), reading, place, hashes, np.zeros((len(row), WINDOW), np.int64))
 
     def rows(ids, reading, place, hashes, held) -> pa.RecordBatch:
         held = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), WINDOW).cast(pa.list_(pa.int64()))
@@ -209,12 +209,17 @@ def _windows(wanted=None, sizes=()):
             at, row, hashes = at[keep], row[keep], hashes[keep]
             inside = at[:, None] + np.arange(WINDOW)
             held = np.where(slots[inside], values[inside], np.uint64(0)).view(np.int64)
-            yield rows(ids[row], reading, at - firsts[row], hashes, held)
+            yield rows(ids.take(pa.array(row)), reading, at - firsts[row], hashes, held)
 
     return run
 
 
-_SCHEMA = "id long, reading int, place long, hash long, held array<long>"
+_SCHEMA = "id struct<id:long,row:long>, reading int, place long, hash long, held array<long>"
+
+
+def _key(column: str) -> Column:
+    """The id of a row; rows without one are told apart by a number."""
+    return F.struct(F.col(column).cast("long").alias("id"), F.when(F.col(column).isNull(), F.monotonically_increasing_id()).alias("row"))
 
 
 def _parts() -> Column:
@@ -238,15 +243,16 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     match one to one within a copy, unless the document also holds the whole item unchanged. A word-for-word
     copy of an item always counts, so an item of one word is found wherever that word stands; an item without
     usable windows is found in no other way and has ``n_windows`` 1. Case, spaces and punctuation don't matter. Texts
-    without words, null and empty texts match nothing. Repeated items are all reported. Works for benchmarks
+    without words, null and empty texts match nothing. Repeated items are all reported. Each
+    document or item without an id counts on its own and is reported with a null id. Works for benchmarks
     of any size: a bitmap of fixed size picks the documents' windows, then windows are joined.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    known = items.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    known = items.select(_key("item_id").alias("id"), F.col("text").cast("string").alias("text"))
     known = stored(known.mapInArrow(_windows(), _SCHEMA), "item-windows")
     wanted = spark.sparkContext.broadcast(hash_filter(known, "hash"))
-    slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    slim = docs.select(_key(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     sizes = sorted(r.place for r in known.where(F.col("reading") == _HEAD).select("place").distinct().collect())
     found = slim.mapInArrow(_windows(wanted, sizes), _SCHEMA)
     item = known.groupBy("id", "reading").agg(F.countDistinct("hash").alias("size"), (F.max("place") + WINDOW).alias("length"))
@@ -266,7 +272,7 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
         .where((F.col("share") >= SHARE) & (one_to_one | (F.col("same") == 1)))
         .groupBy("id", "item_id")
         .agg(F.max(F.struct("share", "same", "n_windows")).alias("best"))
-        .select("id", "item_id", "best.n_windows", "best.share", (F.col("best.same") < SHARE).alias("changed"))
+        .select("id.id", F.col("item_id.id").alias("item_id"), "best.n_windows", "best.share", (F.col("best.same") < SHARE).alias("changed"))
     )
 
 

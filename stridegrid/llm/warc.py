@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -29,11 +30,12 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response, or a revisit that leaves out the payload, as a gzip member that ends in a zero byte."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>"]
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>"]
     head += ["WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http; msgtype=response"]
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}")
@@ -47,6 +49,7 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None)
 def write_archives(pages: DataFrame, path: str, least: int = 0) -> None:
     """Write ``page_id``, ``url`` and ``html`` (null: empty) as WARC files below ``path``.
 
+    Pages without an id are stored in full under a random record name and come back without an id.
     Of equal payloads of at least ``least`` bytes the largest id is the response; others revisit it.
     A member ends in its length, so its last byte is zero below 16 MB (larger ones get an empty member
     behind them). Spark's text writer puts that byte there as the end of its line.
@@ -96,7 +99,7 @@ def parse(member: bytes) -> dict | None:
     http, _, payload = rest[:size].partition(b"\r\n\r\n")
     kind = fields["warc-type"]
     said = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if fields.get(name, "").startswith("<urn:page:") else None
     framed = rest[size:] == b"\r\n\r\n"
     length = int(_fields(http).get("content-length", 0)) if kind == "revisit" else len(payload)
     return {

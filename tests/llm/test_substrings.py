@@ -102,3 +102,10 @@ def test_automaton_matches_windows_of_added_sequences():
             assert automaton.matches(words, 3) == [i for i in range(len(words) - 2) if tuple(words[i : i + 3]) in seen]
             automaton.add(words)
             seen |= {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+
+
+def test_texts_without_an_id_come_last(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, f"{passage} a"), (None, f"{passage} b"), (None, None), (7, f"{passage} c")], "doc_id long, text string")
+    assert sorted((r.id or 0, bytes(r.kept)) for r in drop_seen_passages(docs).collect()) == [(0, b""), (0, b"a"), (0, b"b"), (7, f"{passage} c".encode())]
+    assert sorted((r.id or 0, bytes(r.kept)) for r in drop_repeated_bytes(docs, 30).collect()) == [(0, b""), (0, b"a"), (0, b"b"), (7, b"c")]

@@ -44,6 +44,12 @@ def test_items_without_windows_are_found_word_for_word(spark):
     assert got == {(i, i % 18, 1.0, False) for i in (0, 1, 2, 3, 20)}
 
 
+def test_rows_without_an_id_count_on_their_own(spark):
+    docs = spark.createDataFrame([(None, ITEM), (None, OTHER), (None, MIXED), (None, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, ITEM), (None, "no such text")], "item_id long, text string")
+    assert sorted(tuple(r) for r in leaks(docs, items).select("id", "item_id", "changed").collect()) == [(None, None, False), (None, None, True)]
+
+
 def test_corpus_leaks_match_a_plain_text_search(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{base}/documents.parquet").collect()

@@ -32,3 +32,10 @@ def test_damage_is_told():
     assert not parse(gzip.decompress(whole).replace(b"payload", b"pAyload"))["intact"]  # deliberately corrupted
     with pytest.raises(EOFError):
         list(members(whole[:-20]))
+
+
+def test_pages_without_an_id_keep_their_payload(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "same"), (None, "v", "same"), (3, "w", "same")], "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "w"))
+    got = {(r.page_id, r.url, r.record_type, r.payload) for r in read_archives(spark, str(tmp_path / "w")).collect()}
+    assert got == {(None, "u", "response", b"same"), (None, "v", "response", b"same"), (3, "w", "response", b"same")}
