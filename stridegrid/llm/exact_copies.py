@@ -8,7 +8,6 @@ its name. From then on a text is the ordered list of its chunks' names, a small
 from __future__ import annotations
 
 from itertools import count
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +19,29 @@ CHUNK = r"(?s).{512,8192}?[.!?\n。！？]|.{1,8192}"
 """A chunk ends with the first sentence or line that ends after 512 characters, or at 8,192 characters."""
 
 
+PLAIN = r"\x00-\xBF\xDF-\xFF"
+"""ASCII, and its neighbours that a change to lower case leaves as they are."""
+
+
 def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z in lower case and all else as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """``text`` with A-Z in lower case and all else as it is.
 
+    Whole runs of plain characters are lowered at once, far faster than letter by letter.
+    """
+    runs = F.regexp_extract_all(text, F.lit(f"[{PLAIN}]+|[^{PLAIN}]+"), F.lit(0))
+    plain = lambda run: (run < "\xc0") | run.between("\xdf", "\xff\U0010ffff")  # by its first character
+    return F.array_join(F.transform(runs, lambda run: F.when(plain(run), F.lower(run)).otherwise(run)), "")
 
-def _named(chunk: Column, seed: int) -> Column:
+
+def _name(chunk: Column, seed: int) -> Column:
     """A 128-bit name of a chunk."""
     return F.struct(F.xxhash64(chunk, F.lit(seed)).alias("high"), F.xxhash64(F.lit(seed), chunk).alias("low"))
 
 
-def _distinct(texts: DataFrame, seed: int) -> bool:
-    """Whether no two different chunks of all texts have the same name."""
-    chunks = texts.select(F.explode("chunks").alias("chunk")).select(_named(F.col("chunk"), seed).alias("name"), "chunk").distinct()
-    return chunks.groupBy("name").count().where("count > 1").isEmpty()
+def _all_differ(chunks: DataFrame, seed: int) -> bool:
+    """Whether no two different chunks have the same name."""
+    named = chunks.select(_name(F.col("chunk"), seed).alias("name"), "chunk").distinct()
+    return named.groupBy("name").count().where("count > 1").isEmpty()
 
 
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -44,13 +52,12 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     stays. Other columns are not read.
     """
     text = lower_ascii(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
-    texts = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("chunks", F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)))
-    seed = next(s for s in count() if _distinct(texts, s))
-    recipe = F.transform("chunks", lambda chunk: _named(chunk, seed))
-    rows = stored(
-        texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("doc"), recipe.alias("recipe"), F.sha2("text", 256).alias("text_sha256")),
-        "recipes",
-    )
+    doc = F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"))
+    texts = docs.select(doc.alias("doc"), text.alias("text"))
+    chunks = F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0))
+    texts = stored(texts.select("doc", chunks.alias("chunks"), F.sha2("text", 256).alias("text_sha256")), "chunks")
+    seed = next(s for s in count() if _all_differ(texts.select(F.explode("chunks").alias("chunk")), s))
+    rows = stored(texts.select("doc", F.transform("chunks", lambda chunk: _name(chunk, seed)).alias("recipe"), "text_sha256"), "recipes")
     groups = rows.groupBy("recipe").agg(F.max("doc").alias("keep"), F.count("*").alias("group_size")).where("group_size > 1")
     # Written, so that the join can split the rows of a text with very many copies over several tasks.
     found = rows.join(stored(groups, "groups-of-copies"), "recipe", "left")

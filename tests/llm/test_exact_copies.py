@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 
-from stridegrid.llm.exact_copies import copy_report, exact_copies
+from stridegrid.llm.exact_copies import copy_report, exact_copies, lower_ascii
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -37,3 +37,9 @@ def test_rows_without_an_id_or_with_the_same_id(spark):
     got = sorted(exact_copies(table).select("keep_id", "group_size", "kept").collect(), key=str)
     assert sorted(tuple(r) for r in got if r.keep_id) == [(3, 3, False), (3, 3, False), (3, 3, True), (4, 1, True)]
     assert sorted(tuple(r) for r in got if not r.keep_id) == [(None, 2, False), (None, 2, True)]
+
+
+def test_only_ascii_capitals_become_small(spark):
+    text = "".join(chr(c) + "B" for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    got = spark.createDataFrame([(text,)], "text string").select(lower_ascii("text")).first()[0]
+    assert got == text.translate(LOWER)
