@@ -62,10 +62,10 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word (run without ASCII white space), and each text's first word."""
+def word_bounds(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word (run without separators: ASCII white space), and each text's first word."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SEPARATOR[data]
+    inside[:-1] = ~separator[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     opens, closes = inside & ~before, ~inside & before
