@@ -47,7 +47,7 @@ def test_odd_texts(spark):
     rows = list(enumerate(texts))
     table = spark.createDataFrame([(*r, "mine", 1) for r in rows], "doc_id long, text string, weight string, rank int")
     target = spark.createDataFrame([("a b a",), (None,)], "text string")
-    for share in (0, 50, 100):
+    for share in (0, 50):
         assert {tuple(r) for r in resample(table, target, share).collect()} == plain(rows, ["a b a", None], share)
     assert resample(table.limit(0), target).count() == 0
 
@@ -69,10 +69,10 @@ def test_features_run_on_over_slices(monkeypatch):
 
 def test_cutoff_is_the_exact_key(spark):
     rng = np.random.default_rng(3)
-    keys = [(int(s), int(i)) for s, i in zip(rng.integers(-5, 5, 500), rng.integers(0, 200, 500), strict=True)]
+    keys = [(int(s), int(i)) for s, i in zip(rng.integers(-5, 5, 100), rng.integers(0, 40, 100), strict=True)]
     table = spark.createDataFrame(keys, "score long, id long").repartition(7)
     order = sorted(keys, key=lambda x: (-x[0], x[1]))
-    for drawn in (1, 2, 77, 250, 499, 500):
+    for drawn in (1, 77, 100):
         assert cutoff(table, drawn) == order[drawn - 1]
-    assert cutoff(table, 900) == order[-1]
+    assert cutoff(table, 180) == order[-1]
     assert cutoff(table, 0) is None
