@@ -2,20 +2,25 @@
 
 The gate is a true recurrence: an event is measured from the player's last *accepted*
 event, so a rejected fix never moves the anchor. It cannot be written with ``lag``. The
-plan therefore shuffles once by player, sorts each partition by arrival order and runs one
-streaming fold over Arrow batches whose state is a handful of scalars per player, so memory
-stays flat however active a player is. Periods and caps are folded in the same pass, which
-keeps the whole scoring at a single shuffle. The same kernel drives the streaming job, so
-batch and stream agree by construction.
-
-The multiplier in force for an event is found before the shuffle with bucketed as-of joins
-(see :mod:`stridegrid.operators.asof`).
+plan therefore sorts events by player and arrival and runs a streaming fold over Arrow
+batches whose state is a handful of scalars. Periods and caps are folded in the same pass.
+The same kernel drives the streaming job, so batch and stream agree by construction.
+
+A very active player fills several partitions. The state in which each of them begins is found
+from summaries of stretches of events:
+
+* The anchor after a stretch hardly ever depends on the one before it, since any two runs of the
+  gate agree from the first event on that both accept. Each stretch is run with the anchor its
+  predecessor left, and again only if that one has changed since.
+* Steps and armies of a period grow up to a cap. A stretch turns an amount ``x`` into
+  ``min(x + total, top)``, and two such steps in a row are again one of the same form, so a scan over the
+  summaries gives the amount at the start of each stretch.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterator
 
 import pyarrow as pa
@@ -27,6 +32,7 @@ from stridegrid.config import DEFAULT_CONFIG, GameConfig
 from stridegrid.functions.geo import haversine_py
 from stridegrid.functions.numeric import round_half_up
 from stridegrid.operators.asof import Timelines
+from stridegrid.operators.stretches import PART, Continued, continued, in_stretches, with_previous
 
 US = 1_000_000
 
@@ -96,7 +102,7 @@ FOLD_OUTPUT = T.StructType([
 ])
 
 
-def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema):
+def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema, starts: dict[int, PlayerState]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         state = PlayerState()
@@ -114,8 +120,9 @@ def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema):
                                    "armies_today_after", "capped", "env_multiplier")}
             for i in range(batch.num_rows):
                 if pid[i] != current:
+                    begun = starts.get(cols[PART][0].as_py()) if current is None else None
                     current = pid[i]
-                    state = PlayerState()
+                    state = replace(begun) if begun else PlayerState()
                 elif seq[i] == state.last_seq:
                     continue  # a redelivered copy of the previous message
                 state.last_seq = seq[i]
@@ -161,20 +168,111 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, _ARROW_TYPES[f.dataType]) for f in schema.fields])
 
 
+@dataclass
+class Stretch:
+    """What a run of events does to its player's state: the state after it, given the one before.
+
+    ``begins`` says whether a new period starts in it. Since then, or since its start, amounts ``x`` of steps
+    and armies became ``min(x + total, top)``.
+    """
+
+    state: PlayerState
+    begins: bool = False
+    steps: tuple[int, int] = (0, 2**62)
+    armies: tuple[int, int] = (0, 2**62)
+
+    def add(self, ts: int, lat: float | None, lon: float | None, steps: int, mult: float, cfg: GameConfig) -> None:
+        last = self.state.last_accepted_ts
+        accepted, _, _, allowed, *_ = score_event(self.state, ts, lat, lon, steps, mult, cfg)
+        if not accepted:
+            return
+        if last is None or ts - last >= cfg.reset_hours * 3600 * US:
+            self.begins, self.steps, self.armies = True, (0, 2**62), (0, 2**62)
+        raw = math.trunc((allowed // cfg.steps_per_army) * mult)
+        self.steps = self.steps[0] + steps, min(self.steps[1] + steps, cfg.step_cap)
+        self.armies = self.armies[0] + raw, min(self.armies[1] + raw, cfg.army_cap)
+
+    def after(self, before: PlayerState) -> PlayerState:
+        """The state after the stretch if ``before`` differs from the one it ran with in its amounts only."""
+        grown = lambda x, step: min((0 if self.begins else x) + step[0], step[1])
+        return replace(self.state, steps_used=grown(before.steps_used, self.steps), armies_used=grown(before.armies_used, self.armies))
+
+
+_STRETCH = (
+    "part int, anchor_ts long, anchor_lat double, anchor_lon double, last_accepted_ts long, begins boolean,"
+    " steps long, steps_top long, armies long, armies_top long"
+)
+
+
+def _summarise(cfg: GameConfig, starts: dict[int, PlayerState]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, stretch, last_seq = None, None, None
+        for batch in batches:
+            ts = batch.column("ts").cast(pa.int64()).to_pylist()
+            columns = [batch.column(c).to_pylist() for c in ("seq", "latitude", "longitude", "steps_delta", "env_multiplier")]
+            for at, seq, lat, lon, steps, mult in zip(ts, *columns, strict=True):
+                if stretch is None:
+                    part = batch.column(PART)[0].as_py()
+                    stretch = Stretch(replace(starts.get(part, PlayerState())))
+                if seq != last_seq:
+                    stretch.add(at, lat, lon, steps, mult if mult is not None else cfg.neutral_multiplier, cfg)
+                last_seq = seq
+        if stretch is not None:
+            s = stretch.state
+            row = (part, s.anchor_ts, s.anchor_lat, s.anchor_lon, s.last_accepted_ts, stretch.begins, *stretch.steps, *stretch.armies)
+            kinds = [pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.bool_(), *[pa.int64()] * 4]
+            names = [field.split()[0] for field in _STRETCH.split(",")]
+            yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names)
+
+    return run
+
+
+def starting_states(rows: DataFrame, cfg: GameConfig) -> dict[int, PlayerState]:
+    """The state in which each partition's first player begins there, where the player was seen before.
+
+    ``rows`` lie in stretches. Only players that reach over the end of a partition are run here.
+    """
+    begun = continued(rows, "player_id")
+    if not begun:
+        return {}
+    spark = rows.sparkSession
+
+    def run(of: list[Continued], starts: dict[int, PlayerState]) -> dict[int, Stretch]:
+        """The stretches that end just before the given partitions."""
+        wanted = spark.createDataFrame([(c.before, c.key) for c in of], f"{PART} int, player_id string")
+        tails = rows.join(F.broadcast(wanted), [PART, "player_id"], "left_semi")
+        return {
+            r.part: Stretch(PlayerState(r.anchor_ts, r.anchor_lat, r.anchor_lon, r.last_accepted_ts), r.begins, (r.steps, r.steps_top), (r.armies, r.armies_top))
+            for r in tails.mapInArrow(_summarise(cfg, {c.before: starts[c.before] for c in of if c.whole and c.before in starts}), _STRETCH).collect()
+        }
+
+    ahead = lambda state: replace(state, armies_used=0)  # what the events of a stretch depend on
+    stretches = run(begun, {})
+    used = {c.before: PlayerState() for c in begun if c.whole}
+    while True:
+        states: dict[int, PlayerState] = {}
+        for c in begun:
+            states[c.part] = stretches[c.before].after(states[c.before] if c.whole else PlayerState())
+        changed = [c for c in begun if c.whole and ahead(states[c.before]) != used[c.before]]
+        if not changed:
+            return states
+        used |= {c.before: ahead(states[c.before]) for c in changed}
+        stretches |= run(changed, states)
+
+
 def fold_by_player(events: DataFrame, cfg: GameConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = ()) -> DataFrame:
     """Run the scoring fold over usable movement rows.
 
     ``events`` needs ``FOLD_INPUT`` columns (``env_multiplier`` may be null: neutral).
-    Copies of one ``seq`` are dropped after the shuffle, where they meet anyway. One output
+    Copies of one ``seq`` are dropped after the deal, where they meet anyway. One output
     row per distinct event, accepted or not. ``extra`` columns are passed through.
     """
     from stridegrid.session import ship_package
 
     ship_package(events.sparkSession)
-    prepared = events.select(*FOLD_INPUT, *extra)
-    schema = T.StructType(FOLD_OUTPUT.fields + [prepared.schema[c] for c in extra])
-    ordered = prepared.repartition("player_id").sortWithinPartitions("player_id", "publish_ts", "seq")
-    return ordered.mapInArrow(_fold(cfg, tuple(extra), _arrow_schema(schema)), schema)
+    rows = in_stretches(events.select(*FOLD_INPUT, *extra), "player_id", ["publish_ts", "seq"], "movements")
+    schema = T.StructType(FOLD_OUTPUT.fields + [rows.schema[c] for c in extra])
+    return rows.mapInArrow(_fold(cfg, tuple(extra), _arrow_schema(schema), starting_states(rows, cfg)), schema)
 
 
 # ---------------------------------------------------------------------------------------
@@ -311,21 +409,15 @@ def to_history(accepted: DataFrame, processed_at=None) -> DataFrame:
 
 def trajectory_legs(moves: DataFrame, cfg: GameConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distance and speed from the same player's preceding event in ``(ts, seq)`` order."""
-    from pyspark.sql import Window
-
     from stridegrid.functions.geo import haversine_m, seconds_between, speed_kmh
 
-    w = Window.partitionBy("player_id").orderBy("ts", "seq")
-    prev = moves.select(
-        "seq", "player_id", "ts", "latitude", "longitude",
-        F.lag("ts").over(w).alias("_pts"), F.lag("latitude").over(w).alias("_plat"),
-        F.lag("longitude").over(w).alias("_plon"),
-    )
-    d = haversine_m("_plat", "_plon", "latitude", "longitude", cfg.earth_radius_m)
-    return prev.select(
+    columns = ["seq", "player_id", "ts", "latitude", "longitude"]
+    legs = with_previous(moves.select(columns), "player_id", ["ts", "seq"], columns[2:], "fixes")
+    d = haversine_m("prev.latitude", "prev.longitude", "latitude", "longitude", cfg.earth_radius_m)
+    return legs.select(
         "seq", "player_id", "ts",
         F.coalesce(d, F.lit(0.0)).alias("distance_m"),
-        F.coalesce(speed_kmh(d, seconds_between(F.col("_pts"), F.col("ts"))), F.lit(0.0)).alias("speed_kmh"),
+        F.coalesce(speed_kmh(d, seconds_between(F.col("prev.ts"), F.col("ts"))), F.lit(0.0)).alias("speed_kmh"),
     )
 
 
@@ -335,16 +427,12 @@ def gps_steps(moves: DataFrame, cfg: GameConfig = DEFAULT_CONFIG) -> DataFrame:
     Each leg of over 2 m adds its distance in strides of 0.75 m, rounded half up; minutes without
     steps have no row. ``moves`` has one row per ``seq``.
     """
-    from pyspark.sql import Window
-
     from stridegrid.functions.geo import haversine_m
 
-    w = Window.partitionBy("player_id").orderBy("ts", "seq")
-    fixes = moves.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "player_id", "ts", "seq", "latitude", "longitude",
-        F.lag("latitude").over(w).alias("_plat"), F.lag("longitude").over(w).alias("_plon"),
-    )
-    metres = haversine_m("_plat", "_plon", "latitude", "longitude", cfg.earth_radius_m)
+    fixes = moves.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    fixes = fixes.select("player_id", "ts", "seq", "latitude", "longitude")
+    fixes = with_previous(fixes, "player_id", ["ts", "seq"], ["latitude", "longitude"], "fixes")
+    metres = haversine_m("prev.latitude", "prev.longitude", "latitude", "longitude", cfg.earth_radius_m)
     steps = F.when(metres > 2, F.floor(metres / 0.75 + 0.5)).otherwise(0)
     return (
         fixes.groupBy("player_id", F.window("ts", "60 seconds")["start"].alias("window_start"))
