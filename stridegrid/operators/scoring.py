@@ -37,6 +37,10 @@ from stridegrid.operators.stretches import PART, Continued, continued, in_stretc
 US = 1_000_000
 
 
+STATE = "struct<anchor_ts:bigint,anchor_lat:double,anchor_lon:double,steps_used:bigint,armies_used:bigint>"
+"""A player's state as a column."""
+
+
 @dataclass
 class PlayerState:
     """Per-player scoring state: gate anchor, current period and what it granted."""
@@ -49,6 +53,11 @@ class PlayerState:
     armies_used: int = 0
     last_seq: int | None = None
 
+    @classmethod
+    def of(cls, row: dict) -> PlayerState:
+        """The state that a ``STATE`` column holds; the anchor is always the last accepted event."""
+        return cls(row["anchor_ts"], row["anchor_lat"], row["anchor_lon"], row["anchor_ts"], row["steps_used"], row["armies_used"])
+
 
 def score_event(state: PlayerState, ts: int, lat: float | None, lon: float | None, steps: int,
                 mult: float, cfg: GameConfig) -> tuple:
@@ -99,6 +108,7 @@ FOLD_OUTPUT = T.StructType([
     T.StructField("armies_earned", T.LongType()),
     T.StructField("armies_today_after", T.LongType()),
     T.StructField("capped", T.BooleanType()),
+    T.StructField("steps_today_after", T.LongType()),
 ])
 
 
@@ -115,9 +125,10 @@ def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema, starts
             lon = cols["longitude"].to_pylist()
             steps = cols["steps_delta"].to_pylist()
             mult = cols["env_multiplier"].to_pylist()
+            known = cols["state"].to_pylist() if "state" in cols else None
             keep = []
             out = {k: [] for k in ("accepted", "distance_m", "speed_kmh", "steps_delta", "armies_earned",
-                                   "armies_today_after", "capped", "env_multiplier")}
+                                   "armies_today_after", "capped", "env_multiplier", "steps_today_after")}
             for i in range(batch.num_rows):
                 if pid[i] != current:
                     begun = starts.get(cols[PART][0].as_py()) if current is None else None
@@ -125,6 +136,9 @@ def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema, starts
                     state = replace(begun) if begun else PlayerState()
                 elif seq[i] == state.last_seq:
                     continue  # a redelivered copy of the previous message
+                if known is not None and known[i] is not None:
+                    state = PlayerState.of(known[i])
+                    continue
                 state.last_seq = seq[i]
                 m = mult[i] if mult[i] is not None else cfg.neutral_multiplier
                 res = score_event(state, ts[i], lat[i], lon[i], steps[i], m, cfg)
@@ -133,6 +147,7 @@ def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema, starts
                                      "armies_today_after", "capped"), res):
                     out[key].append(val)
                 out["env_multiplier"].append(m)
+                out["steps_today_after"].append(state.steps_used if res[0] else None)
             idx = pa.array(keep, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -147,6 +162,7 @@ def _fold(cfg: GameConfig, extra: tuple[str, ...], out_schema: pa.Schema, starts
                     pa.array(out["armies_earned"], pa.int64()),
                     pa.array(out["armies_today_after"], pa.int64()),
                     pa.array(out["capped"], pa.bool_()),
+                    pa.array(out["steps_today_after"], pa.int64()),
                 ] + [cols[c].take(idx) for c in extra],
                 schema=out_schema,
             )
@@ -192,6 +208,11 @@ class Stretch:
         self.steps = self.steps[0] + steps, min(self.steps[1] + steps, cfg.step_cap)
         self.armies = self.armies[0] + raw, min(self.armies[1] + raw, cfg.army_cap)
 
+    def restart(self, state: PlayerState) -> None:
+        """Go on from a known state, whatever came before."""
+        self.state, self.begins = state, True
+        self.steps, self.armies = (state.steps_used, 2**62), (state.armies_used, 2**62)
+
     def after(self, before: PlayerState) -> PlayerState:
         """The state after the stretch if ``before`` differs from the one it ran with in its amounts only."""
         grown = lambda x, step: min((0 if self.begins else x) + step[0], step[1])
@@ -210,11 +231,14 @@ def _summarise(cfg: GameConfig, starts: dict[int, PlayerState]):
         for batch in batches:
             ts = batch.column("ts").cast(pa.int64()).to_pylist()
             columns = [batch.column(c).to_pylist() for c in ("seq", "latitude", "longitude", "steps_delta", "env_multiplier")]
-            for at, seq, lat, lon, steps, mult in zip(ts, *columns, strict=True):
+            known = batch.column("state").to_pylist() if "state" in batch.schema.names else [None] * batch.num_rows
+            for at, seq, lat, lon, steps, mult, state in zip(ts, *columns, known, strict=True):
                 if stretch is None:
                     part = batch.column(PART)[0].as_py()
                     stretch = Stretch(replace(starts.get(part, PlayerState())))
-                if seq != last_seq:
+                if state is not None:
+                    stretch.restart(PlayerState.of(state))
+                elif seq != last_seq:
                     stretch.add(at, lat, lon, steps, mult if mult is not None else cfg.neutral_multiplier, cfg)
                 last_seq = seq
         if stretch is not None:
@@ -260,17 +284,30 @@ def starting_states(rows: DataFrame, cfg: GameConfig) -> dict[int, PlayerState]:
         stretches |= run(changed, states)
 
 
-def fold_by_player(events: DataFrame, cfg: GameConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = ()) -> DataFrame:
+def states_after(folded: DataFrame) -> DataFrame:
+    """How each player stands after the events of ``folded``: ``player_id`` and ``state``."""
+    last = F.struct(F.unix_micros("ts").alias("anchor_ts"), F.col("latitude").alias("anchor_lat"), F.col("longitude").alias("anchor_lon"),
+                    F.col("steps_today_after").alias("steps_used"), F.col("armies_today_after").alias("armies_used"))
+    accepted = folded.where("accepted")
+    return accepted.groupBy("player_id").agg(F.max_by(last, F.struct("publish_ts", "seq")).cast(STATE).alias("state"))
+
+
+def fold_by_player(events: DataFrame, cfg: GameConfig = DEFAULT_CONFIG, extra: tuple[str, ...] = (), states: DataFrame | None = None) -> DataFrame:
     """Run the scoring fold over usable movement rows.
 
     ``events`` needs ``FOLD_INPUT`` columns (``env_multiplier`` may be null: neutral).
     Copies of one ``seq`` are dropped after the deal, where they meet anyway. One output
-    row per distinct event, accepted or not. ``extra`` columns are passed through.
+    row per distinct event, accepted or not. ``extra`` columns are passed through. ``states`` (``player_id``,
+    ``state``) says how players stood after earlier events; each goes ahead of its player's events.
     """
     from stridegrid.session import ship_package
 
     ship_package(events.sparkSession)
-    rows = in_stretches(events.select(*FOLD_INPUT, *extra), "player_id", ["publish_ts", "seq"], "movements")
+    events = events.select(*FOLD_INPUT, *extra)
+    if states is not None:
+        first = states.select("player_id", F.lit("0001-01-01").cast("timestamp").alias("publish_ts"), F.lit(-1).cast("long").alias("seq"), "state")
+        events = events.unionByName(first, allowMissingColumns=True)
+    rows = in_stretches(events, "player_id", ["publish_ts", "seq"], "movements")
     schema = T.StructType(FOLD_OUTPUT.fields + [rows.schema[c] for c in extra])
     return rows.mapInArrow(_fold(cfg, tuple(extra), _arrow_schema(schema), starting_states(rows, cfg)), schema)
 

@@ -155,10 +155,8 @@ def movement_scoring_stream(spark: SparkSession, base: str) -> DataFrame:
 
     out = scratch_path(spark, "movement-stream")
     jobs.run_movement_scoring_stream(spark, base, out, players=read_table(spark, base, "players"))
-    return jobs.scoring_history(spark, out).select(
-        "seq", "player_id", "ts", "latitude", "longitude", "steps_delta", "distance_m", "speed_kmh",
-        "env_multiplier", "rappel_applied", "armies_earned", "armies_today_after", "capped", "processed_at",
-    )
+    jobs.finish_movement_scoring(spark, out)
+    return jobs.scoring_history(spark, out)
 
 
 def environment_stream(spark: SparkSession, base: str) -> DataFrame:
