@@ -10,7 +10,7 @@ costs no more than any other; it is joined back to the orders.
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from stridegrid.config import DEFAULT_CONFIG, MISSIONS, GameConfig
 from stridegrid.functions.text import non_empty
 from stridegrid.operators.players import mission_catalogue, mission_raw_progress, owner_key
+from stridegrid.session import stored
+
 
 def _order_key() -> Column:
     return F.struct("ts", "order_id")
@@ -41,25 +43,20 @@ def earliest_per(orders: DataFrame, touch: Column, name: str) -> DataFrame:
     )
 
 
-def _apply_first(orders: DataFrame, touches: dict[str, Column]) -> DataFrame:
-    """Replace status ``valid`` by ``applied`` (``winner`` flag) when the order is the earliest
-    valid one for every key it touches, else by ``conflict``."""
+def _apply_first(orders: DataFrame, touches: dict[str, list[str]]) -> DataFrame:
+    """Replace status ``valid`` by ``applied`` when the order is the earliest valid one for every key it
+    touches, else by ``conflict``. ``touches`` lists, for each sort of key, the columns that hold one."""
     out = orders.withColumn("_k", _order_key())
-    wins = F.lit(True)
-    for name, touch in touches.items():
-        first = earliest_per(orders, touch, name)
-        out = out.withColumn(f"_t_{name}", touch)
-        # An order touches at most two keys per kind; check each against its key's minimum.
-        out = out.join(first.withColumnRenamed(name, f"_a_{name}"), F.get(F.col(f"_t_{name}"), 0) == F.col(f"_a_{name}"), "left") \
-            .withColumnRenamed(f"_first_{name}", f"_f0_{name}").drop(f"_a_{name}")
-        out = out.join(first.withColumnRenamed(name, f"_b_{name}"), F.get(F.col(f"_t_{name}"), 1) == F.col(f"_b_{name}"), "left") \
-            .withColumnRenamed(f"_first_{name}", f"_f1_{name}").drop(f"_b_{name}")
-        wins = wins & (F.col(f"_f0_{name}") == F.col("_k")) & (
-            (F.size(f"_t_{name}") < 2) | (F.col(f"_f1_{name}") == F.col("_k"))
-        )
-    out = out.withColumn("winner", (F.col("status") == "valid") & wins)
-    out = out.withColumn("status", F.when(F.col("status") == "valid", F.when(F.col("winner"), "applied").otherwise("conflict")).otherwise(F.col("status")))
-    return out.drop("_k", *[c for c in out.columns if c.startswith("_t_") or c.startswith("_f0_") or c.startswith("_f1_")])
+    wins, extra = F.col("status") == "valid", ["_k"]
+    for name, columns in touches.items():
+        first = earliest_per(orders, F.array(*columns), name)
+        for i, column in enumerate(columns):
+            key, least = f"_{name}{i}", f"_first{i}_{name}"
+            out = out.join(first.select(F.col(name).alias(key), F.col(f"_first_{name}").alias(least)), F.col(column) == F.col(key), "left")
+            wins &= F.col(least) == F.col("_k")
+            extra += [key, least]
+    status = F.when(F.col("status") != "valid", F.col("status")).when(wins, "applied").otherwise("conflict")
+    return out.withColumn("status", status).drop(*extra)
 
 
 def settle_placements(orders: DataFrame, zones: DataFrame, players: DataFrame, combined: DataFrame,
@@ -76,7 +73,7 @@ def settle_placements(orders: DataFrame, zones: DataFrame, players: DataFrame, c
         .otherwise("valid")
     )
     judged = j.withColumn("power", power).withColumn("owner_key", F.coalesce("owner_key", "player_id")).withColumn("status", status)
-    settled = _apply_first(judged, {"zone": F.array("zone_id"), "player": F.array("player_id")})
+    settled = _apply_first(judged, {"zone": ["zone_id"], "player": ["player_id"]})
     s = settled.crossJoin(F.broadcast(combined.select("combined")))  # one row
     eff = F.greatest(F.lit(1), F.bround(F.col("amount") * F.col("combined"), 0).cast("bigint"))
     applied = F.col("status") == "applied"
@@ -108,7 +105,7 @@ def settle_fortifications(orders: DataFrame, zones: DataFrame, players: DataFram
         .otherwise("valid")
     )
     judged = j.withColumn("owner_key", key).withColumn("status", status)
-    settled = _apply_first(judged, {"zone": F.array("from_zone_id", "zone_id")})
+    settled = _apply_first(judged, {"zone": ["from_zone_id", "zone_id"]})
     applied = F.col("status") == "applied"
     return settled.select(
         "order_id", "status",
@@ -132,7 +129,7 @@ def settle_claims(orders: DataFrame, zones: DataFrame, players: DataFrame) -> Da
         .otherwise("valid")
     )
     judged = j.withColumn("owner_key", key).withColumn("status", status)
-    settled = _apply_first(judged, {"zone": F.array("zone_id")})
+    settled = _apply_first(judged, {"zone": ["zone_id"]})
     claimed = F.col("status") == "applied"
     return settled.select(
         "order_id", F.when(claimed, "claimed").otherwise(F.col("status")).alias("status"),
@@ -179,7 +176,7 @@ def _losses(att: Column, dfn: Column) -> tuple[Column, Column]:
 def settle_combat(validated: DataFrame) -> DataFrame:
     """Fights of valid attacks: the earliest valid attack per zone is fought; others conflict."""
     v = validated.where(F.col("status") == "valid")
-    settled = _apply_first(v, {"zone": F.array("from_zone_id", "zone_id")})
+    settled = _apply_first(v, {"zone": ["from_zone_id", "zone_id"]})
     s, t = F.col("s_d"), F.col("t_d")
     dice = F.col("attacker_dice")
     m = F.greatest(dice, F.lit(2)).cast("bigint")
@@ -206,7 +203,8 @@ def settle_combat(validated: DataFrame) -> DataFrame:
         .when(applied & (t > 0), s - F.col("_al")).alias("source_after"),
         F.when(free & (s > m), m).when(conq, m).when(applied & (t > 0), t - F.col("_dl")).alias("target_after"),
         F.when((free & (s > m)) | conq, F.col("player_id")).alias("new_owner"),
-        "from_zone_id", "zone_id", "player_id", F.col("ts"), a.alias("attacker_rolls"), b.alias("defender_rolls"),
+        "from_zone_id", "zone_id", "player_id", "ts", a.alias("attacker_rolls"), b.alias("defender_rolls"),
+        F.col("owner_key").alias("attacker"), F.col("t_owner").alias("defender"), s.alias("source_before"), t.alias("target_before"),
     )
 
 
@@ -240,7 +238,7 @@ def settle_expired_battles(battles: DataFrame, zones: DataFrame, as_of) -> DataF
 def settle_mission_claims(orders: DataFrame, players: DataFrame, syncs: DataFrame, zones: DataFrame,
                           battles: DataFrame, claims: DataFrame) -> DataFrame:
     spark = orders.sparkSession
-    o = orders.where(F.col("kind") == "mission").withColumn("day", F.to_date("ts"))
+    o = orders.where(F.col("kind") == "mission").drop("kind").withColumn("day", F.to_date("ts"))
     cat = F.broadcast(mission_catalogue(spark))  # five rows
     pairs = o.select(F.col("player_id").alias("user_id"), "day").distinct()
     raw = mission_raw_progress(players, syncs, zones, battles, pairs)
@@ -257,13 +255,13 @@ def settle_mission_claims(orders: DataFrame, players: DataFrame, syncs: DataFram
         .otherwise("valid")
     )
     judged = j.withColumn("status", status).withColumn("_claim_key", F.concat_ws("|", "player_id", "mission_id", F.col("day").cast("string")))
-    settled = _apply_first(judged, {"claim": F.array("_claim_key")})
+    settled = _apply_first(judged, {"claim": ["_claim_key"]})
     granted = F.col("status") == "applied"
     return settled.select(
         "order_id", F.when(granted, "granted").otherwise(F.col("status")).alias("status"),
         F.when(granted, F.col("reward_power")).otherwise(F.lit(0)).cast("bigint").alias("reward_power"),
         F.when(granted, F.col("reward_gold")).otherwise(F.lit(0)).cast("bigint").alias("reward_gold"),
-        "player_id", "mission_id", "day",
+        "player_id", "mission_id", "day", "ts",
     )
 
 
@@ -290,37 +288,84 @@ def apply_fortifications(zones: DataFrame, settled: DataFrame) -> DataFrame:
     return apply_zone_changes(zones, left.unionByName(reached))
 
 
-def settle_order_book(orders: DataFrame, zones: DataFrame, players: DataFrame, combined: DataFrame,
-                      edges: DataFrame, syncs: DataFrame, battles: DataFrame, claims: DataFrame) -> DataFrame:
-    """One round of mixed orders: placements, fortifications, claims, attacks and mission
-    claims are settled in that order, each kind against the zone snapshot left by the kinds
-    before it. ``(order_id, kind, status)`` per order."""
-    from stridegrid.session import work_dir
-
-    work_dir(orders.sparkSession)
-    out = []
-    z = zones
-    pl = settle_placements(orders, z, players, combined)
-    out.append(pl.select("order_id", F.lit("place").alias("kind"), "status"))
-    z = apply_zone_changes(z, pl.where(F.col("status") == "applied").select(
-        "zone_id", "new_owner", "new_defense")).checkpoint()
-    fo = settle_fortifications(orders, z, players)
-    out.append(fo.select("order_id", F.lit("fortify").alias("kind"), "status"))
-    z = apply_fortifications(z, fo).checkpoint()
-    cl = settle_claims(orders, z, players)
-    out.append(cl.select("order_id", F.lit("claim").alias("kind"), "status"))
-    z = apply_zone_changes(z, cl.where(F.col("status") == "claimed").select("zone_id", "new_owner", "new_defense")).checkpoint()
-    va = validate_attacks(orders, z, players, edges)
-    fights = settle_combat(va)
-    statuses = va.where(F.col("status") != "valid").select("order_id", "status").unionByName(fights.select("order_id", "status"))
-    out.append(statuses.select("order_id", F.lit("attack").alias("kind"), "status"))
-    done = fights.where(F.col("status").isin("fought", "conquered_free"))
-    z = apply_zone_changes(z, done.select(F.col("from_zone_id").alias("zone_id"), F.lit(None).cast("string").alias("new_owner"),
-                                          F.col("source_after").alias("new_defense")).unionByName(
-        done.select("zone_id", "new_owner", F.col("target_after").alias("new_defense")))).checkpoint()
-    mi = settle_mission_claims(orders, players, syncs, z, battles, claims)
-    out.append(mi.select("order_id", F.lit("mission").alias("kind"), "status"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+# What settled orders leave behind. Each function takes the tables that it changes and returns their next state.
+
+
+def after_placements(zones: DataFrame, players: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Garrisons and owners of the zones placed on, and the power that players have left."""
+    applied = settled.where(F.col("status") == "applied")
+    power = applied.select(F.col("player_id").alias("id"), F.col("power_after").alias("_power"))
+    spent = players.join(power, "id", "left").withColumn("power_points", F.coalesce("_power", "power_points"))
+    return apply_zone_changes(zones, applied.select("zone_id", "new_owner", "new_defense")), spent.select(players.columns)
+
+
+def after_claims(zones: DataFrame, settled: DataFrame) -> DataFrame:
+    return apply_zone_changes(zones, settled.where(F.col("status") == "claimed").select("zone_id", "new_owner", "new_defense"))
+
+
+def after_combat(zones: DataFrame, battles: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Zones after all attacks, and a battle row for each one that was fought."""
+    done = settled.where(F.col("status").isin("fought", "conquered_free"))
+    source = done.select(F.col("from_zone_id").alias("zone_id"), F.lit(None).cast("string").alias("new_owner"), F.col("source_after").alias("new_defense"))
+    changes = source.unionByName(done.select("zone_id", "new_owner", F.col("target_after").alias("new_defense")))
+    fought = settled.where(F.col("status") == "fought").select(
+        F.concat(F.lit("order-"), F.col("order_id").cast("string")).alias("id"), "zone_id",
+        F.col("attacker").alias("attacker_clan_id"), F.col("defender").alias("defender_clan_id"),
+        F.col("ts").alias("started_at"), F.col("ts").alias("ends_at"),
+        F.when(F.col("conquered"), "attacker_wins").otherwise("defender_wins").alias("result"),
+        F.col("source_before").alias("attacker_power"), F.col("target_before").alias("defender_power"),
+        "attacker_rolls", "defender_rolls", "attacker_losses", "defender_losses",
+    )
+    return apply_zone_changes(zones, changes), battles.unionByName(fought)
+
+
+def after_expired_battles(battles: DataFrame, zones: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Results of the battles that were resolved, and their zones."""
+    resolved = settled.where(F.col("status") == "resolved")
+    results = resolved.select(F.col("battle_id").alias("id"), F.col("result").alias("_result"))
+    ended = battles.join(results, "id", "left").withColumn("result", F.coalesce("_result", "result"))
+    known = resolved.where(F.col("defense_after").isNotNull())
+    changes = known.select("zone_id", F.col("owner_after").alias("new_owner"), F.col("defense_after").alias("new_defense"))
+    return ended.select(battles.columns), apply_zone_changes(zones, changes)
+
+
+def after_mission_claims(players: DataFrame, claims: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Players with their rewards, and a claim row for each mission that was granted."""
+    granted = settled.where(F.col("status") == "granted")
+    sums = granted.groupBy(F.col("player_id").alias("id")).agg(F.sum("reward_power").alias("_power"), F.sum("reward_gold").alias("_gold"))
+    grown = lambda column, more: F.when(F.col(more).isNull(), F.col(column)).otherwise(F.coalesce(column, F.lit(0)) + F.col(more))
+    paid = players.join(sums, "id", "left").withColumns({"power_points": grown("power_points", "_power"), "gold": grown("gold", "_gold")})
+    rows = granted.select(F.col("player_id").alias("user_id"), "mission_id", F.col("day").alias("date"), F.col("ts").alias("claimed_at"))
+    return paid.select(players.columns), claims.unionByName(rows)
+
+
+def settle_order_book(orders: DataFrame, state: dict[str, DataFrame], combined: DataFrame, edges: DataFrame, syncs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One round of mixed orders: ``(order_id, kind, status)`` of each, and the tables after it.
+
+    Placements, claims, attacks, fortifications and mission claims are settled in this order, each kind on the
+    ``state`` (``zones``, ``players``, ``battles``, ``mission_claims``) that the kinds before it left. Orders of
+    any other kind get ``unknown_kind`` and change nothing.
+    """
+    zones, players, battles, claims = (state[name] for name in ("zones", "players", "battles", "mission_claims"))
+    statuses = []
+
+    def judged(kind: str, settled: DataFrame) -> DataFrame:
+        settled = stored(settled, f"settled-{kind}")
+        statuses.append(settled.select("order_id", F.lit(kind).alias("kind"), "status"))
+        return settled
+
+    placed = judged("place", settle_placements(orders, zones, players, combined))
+    zones, players = after_placements(zones, players, placed)
+    zones = stored(zones, "zones")
+    zones = stored(after_claims(zones, judged("claim", settle_claims(orders, zones, players))), "zones")
+    attacks = stored(validate_attacks(orders, zones, players, edges), "attacks")
+    refused = attacks.where(F.col("status") != "valid").select("order_id", F.lit("attack").alias("kind"), "status")
+    zones, battles = after_combat(zones, battles, judged("attack", settle_combat(attacks)))
+    zones = stored(zones, "zones")
+    zones = stored(apply_fortifications(zones, judged("fortify", settle_fortifications(orders, zones, players))), "zones")
+    missions = judged("mission", settle_mission_claims(orders, players, syncs, zones, battles, claims))
+    players, claims = after_mission_claims(players, claims, missions)
+    known = F.coalesce(F.col("kind").isin("place", "claim", "attack", "fortify", "mission"), F.lit(False))
+    others = orders.where(~known).select("order_id", "kind", F.lit("unknown_kind").alias("status"))
+    result = reduce(DataFrame.unionByName, [*statuses, refused, others])
+    return result, {"zones": zones, "players": players, "battles": battles, "mission_claims": claims}

@@ -16,6 +16,7 @@ from stridegrid.operators import settlement as S
 from stridegrid.operators import spatial as G
 from stridegrid.operators import territory as TR
 from stridegrid.operators import tracker as TK
+from stridegrid.plans.board import Board
 from stridegrid.plans.movement import REPORT_AS_OF, MovementPipeline
 from stridegrid.sources.tables import read_table
 
@@ -45,7 +46,12 @@ def clan_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def step_rewards(spark: SparkSession, base: str) -> DataFrame:
-    return P.step_rewards(_t(spark, base, "step_syncs"), _t(spark, base, "players"), _t(spark, base, "clans"))
+    """Credits of manual syncs; players and clans with the credits added are committed to a board."""
+    return Board.of_tables(spark, base, "step-rewards").settle(
+        0,
+        lambda state: P.step_rewards(_t(spark, base, "step_syncs"), state["players"], state["clans"]),
+        lambda state, rewards: dict(zip(("players", "clans"), P.apply_step_rewards(state["players"], state["clans"], rewards), strict=True)),
+    )
 
 
 def turn_bonus(spark: SparkSession, base: str) -> DataFrame:
@@ -227,8 +233,13 @@ def recommend_actions(spark: SparkSession, base: str) -> DataFrame:
 # Settlement ---------------------------------------------------------------------------
 
 def settle_placements(spark: SparkSession, base: str) -> DataFrame:
+    """Verdicts on placements; zones and players after them are committed to a board."""
     combined = env_ops.latest_multiplier(MovementPipeline(spark, base).readings())
-    out = S.settle_placements(_t(spark, base, "game_orders"), _t(spark, base, "zones"), _t(spark, base, "players"), combined)
+    out = Board.of_tables(spark, base, "placements").settle(
+        0,
+        lambda state: S.settle_placements(_t(spark, base, "game_orders"), state["zones"], state["players"], combined),
+        lambda state, settled: dict(zip(("zones", "players"), S.after_placements(state["zones"], state["players"], settled), strict=True)),
+    )
     return out.select("order_id", "status", "effective", "new_defense", "new_owner", "power_after")
 
 
@@ -251,19 +262,35 @@ def validate_attacks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def settle_combat(spark: SparkSession, base: str) -> DataFrame:
-    out = S.settle_combat(_validated(spark, base))
+    """Outcomes of valid attacks; zones and battles after them are committed to a board."""
+    out = Board.of_tables(spark, base, "combat").settle(
+        0,
+        lambda state: S.settle_combat(_validated(spark, base)),
+        lambda state, settled: dict(zip(("zones", "battles"), S.after_combat(state["zones"], state["battles"], settled), strict=True)),
+    )
     return out.select("order_id", "status", "attacker_losses", "defender_losses", "conquered", "source_after", "target_after")
 
 
+def resolve_battles(board: Board, version: int, as_of: dt.datetime) -> DataFrame:
+    """Resolve the battles of a board that have ended by ``as_of``; those resolved before stay as they are."""
+    return board.settle(
+        version,
+        lambda state: S.settle_expired_battles(state["battles"], state["zones"], as_of),
+        lambda state, settled: dict(zip(("battles", "zones"), S.after_expired_battles(state["battles"], state["zones"], settled), strict=True)),
+    )
+
+
 def settle_expired_battles(spark: SparkSession, base: str) -> DataFrame:
-    out = S.settle_expired_battles(_t(spark, base, "battles"), _t(spark, base, "zones"), REPORT_AS_OF)
-    return out.drop("zone_id")
+    return resolve_battles(Board.of_tables(spark, base, "expired-battles"), 0, REPORT_AS_OF).drop("zone_id")
 
 
 def settle_mission_claims(spark: SparkSession, base: str) -> DataFrame:
-    out = S.settle_mission_claims(
-        _t(spark, base, "game_orders"), _t(spark, base, "players"), _t(spark, base, "step_syncs"),
-        _t(spark, base, "zones"), _t(spark, base, "battles"), _t(spark, base, "mission_claims"),
+    """Verdicts on mission claims; players and claims after them are committed to a board."""
+    orders, syncs = _t(spark, base, "game_orders"), _t(spark, base, "step_syncs")
+    out = Board.of_tables(spark, base, "mission-claims").settle(
+        0,
+        lambda state: S.settle_mission_claims(orders, state["players"], syncs, state["zones"], state["battles"], state["mission_claims"]),
+        lambda state, settled: dict(zip(("players", "mission_claims"), S.after_mission_claims(state["players"], state["mission_claims"], settled), strict=True)),
     )
     return out.select("order_id", "status", "reward_power", "reward_gold")
 
@@ -275,14 +302,23 @@ def _ensure_dir(spark) -> bool:
     return True
 
 
+def settle_orders(board: Board, version: int, orders: DataFrame, combined: DataFrame, edges: DataFrame, syncs: DataFrame) -> DataFrame:
+    """Settle one round of mixed orders on a board: ``(order_id, kind, status)`` of each."""
+    after = {}
+
+    def judge(state: dict[str, DataFrame]) -> DataFrame:
+        statuses, changed = S.settle_order_book(orders, state, combined, edges, syncs)
+        after.update(changed)
+        return statuses
+
+    return board.settle(version, judge, lambda state, statuses: after)
+
+
 def settle_order_book(spark: SparkSession, base: str) -> DataFrame:
     combined = env_ops.latest_multiplier(MovementPipeline(spark, base).readings())
     _ensure_dir(spark)
-    return S.settle_order_book(
-        _t(spark, base, "game_orders"), _t(spark, base, "zones"), _t(spark, base, "players"), combined,
-        _edges(spark, base).checkpoint(), _t(spark, base, "step_syncs"), _t(spark, base, "battles"),
-        _t(spark, base, "mission_claims"),
-    )
+    board = Board.of_tables(spark, base, "order-book")
+    return settle_orders(board, 0, _t(spark, base, "game_orders"), combined, _edges(spark, base).checkpoint(), _t(spark, base, "step_syncs"))
 
 
 def match_summary(spark: SparkSession, base: str) -> DataFrame:

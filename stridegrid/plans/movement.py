@@ -12,7 +12,9 @@ from stridegrid.operators import environment as env_ops
 from stridegrid.operators import parse as parse_ops
 from stridegrid.operators import reports
 from stridegrid.operators import scoring
+from stridegrid.session import scratch_path
 from stridegrid.sources.tables import read_table, spread
+from stridegrid.sources.versions import Versions
 
 REPORT_AS_OF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -73,7 +75,11 @@ def parse_environment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, base: str) -> DataFrame:
-    return MovementPipeline(spark, base).dead_letters()
+    """All rejected messages, appended to a table split by day."""
+    rejects = MovementPipeline(spark, base).dead_letters()
+    tables = Versions(spark, scratch_path(spark, "dead-letters"))
+    tables.write(0, lambda: {"dead_letter": rejects}, {"dead_letter": "processed_at"})
+    return tables.all_rows("dead_letter", rejects.schema)
 
 
 def speed_gate(spark: SparkSession, base: str) -> DataFrame:
@@ -119,8 +125,12 @@ def balance_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Player balances after all scored movements, committed as a version of the players table."""
     p = MovementPipeline(spark, base)
-    return reports.upsert_balances(read_table(spark, base, "players"), reports.balance_deltas(p.history()))
+    tables = Versions(spark, scratch_path(spark, "balances"))
+    players = read_table(spark, base, "players")
+    tables.write(0, lambda: {"players": reports.upsert_balances(players, reports.balance_deltas(p.history()))})
+    return tables.latest("players")
 
 
 def top_steps_month(spark: SparkSession, base: str) -> DataFrame:
@@ -150,7 +160,6 @@ def recent_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def movement_scoring_stream(spark: SparkSession, base: str) -> DataFrame:
     """Run the scoring stream over the topics to their end; return the history it wrote."""
-    from stridegrid.session import scratch_path
     from stridegrid.streaming import jobs
 
     out = scratch_path(spark, "movement-stream")
@@ -160,7 +169,6 @@ def movement_scoring_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def environment_stream(spark: SparkSession, base: str) -> DataFrame:
-    from stridegrid.session import scratch_path
     from stridegrid.streaming import jobs
 
     out = scratch_path(spark, "environment-stream")
@@ -171,7 +179,6 @@ def environment_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multiplier_stream(spark: SparkSession, base: str) -> DataFrame:
-    from stridegrid.session import scratch_path
     from stridegrid.streaming import jobs
 
     out = scratch_path(spark, "multiplier-stream")
@@ -185,7 +192,6 @@ def rescore_history(spark: SparkSession, base: str) -> DataFrame:
     Partitions are overwritten dynamically, so a second run over the same topics rewrites
     the same days with the same rows and never duplicates them.
     """
-    from stridegrid.session import scratch_path
 
     out = scratch_path(spark, "rescore")
     p = MovementPipeline(spark, base)
@@ -218,7 +224,6 @@ def archive_lines(raw: DataFrame, topic) -> DataFrame:
 
 def archive_events(spark: SparkSession, base: str) -> DataFrame:
     """Archive both topics as JSON lines, one text folder per topic."""
-    from stridegrid.session import scratch_path
 
     p = MovementPipeline(spark, base)
     lines = archive_lines(p.raw_moves(), F.lit("movements")).unionByName(
