@@ -1,49 +1,37 @@
 """District keys from names: accent folding and slugs, computed natively.
 
-Spark has no Unicode normaliser, so the accent folding is a ``translate`` table generated
-from the Unicode database at import time: every Latin character whose compatibility
-decomposition is one ASCII character plus combining marks maps to that character.
-Characters that decompose to several ASCII characters are replaced one by one.
+Spark has no Unicode normaliser, so the accent folding uses tables generated from the Unicode
+database: every character whose compatibility decomposition holds ASCII characters maps to
+these. Most map to one character, which ``translate`` does at once; the few that map to several, such as
+ligatures, are looked up one by one in texts that have any.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point ranges scanned for foldable characters (Latin-1 Supplement, Latin Extended-A/B,
-# Latin Extended Additional, and spacing/number forms that fold to ASCII).
-_RANGES = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x2190), (0xFB00, 0xFB07)]
-
-
 @lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    src, dst, multi = [], [], []
-    for lo, hi in _RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            folded = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
-            if folded == ch or not folded:
-                continue
-            if len(folded) == 1:
-                src.append(ch)
-                dst.append(folded)
-            else:
-                multi.append((ch, folded))
-    return "".join(src), "".join(dst), tuple(multi)
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    one, several = {}, {}
+    for char in map(chr, (c for c in range(128, sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)):
+        folded = unicodedata.normalize("NFKD", char).encode("ascii", "ignore").decode("ascii")
+        if folded:
+            (one if len(folded) == 1 else several)[char] = folded
+    return "".join(one), "".join(one.values()), several
 
 
 def ascii_fold(text: Column) -> Column:
     """NFKD-style folding to ASCII; other non-ASCII characters are dropped."""
-    src, dst, multi = _fold_tables()
-    out = text
-    for ch, rep in multi:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    out = F.translate(out, src, dst)
-    return F.regexp_replace(out, r"[^\x00-\x7F]", "")
+    src, dst, several = _fold_tables()
+    known = F.str_to_map(F.lit("\x01".join(f"{char}\x02{folded}" for char, folded in several.items())), F.lit("\x01"), F.lit("\x02"))
+    spelled = F.array_join(F.transform(F.split(text, ""), lambda char: F.coalesce(known[char], char)), "")
+    plain = F.translate(F.when(text.rlike(f"[{''.join(several)}]"), spelled).otherwise(text), src, dst)
+    return F.regexp_replace(plain, r"[^\x00-\x7F]", "")
 
 
 def slug(text: Column, prefix: str = "zona-") -> Column:

@@ -21,10 +21,15 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Add the decoded payload as a VARIANT column ``_v`` (null when the text is not JSON)
-    and ``_obj``, true when the payload is a JSON object."""
-    return raw.withColumn("_v", F.expr("try_parse_json(payload)")).withColumn(
-        "_obj", F.col("_v").isNotNull() & F.col("payload").rlike(r"^\s*\{")
-    )
+    and ``_obj``, true when the payload is a JSON object. Of members with the same key, the last one counts."""
+    conf, key = raw.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")  # read when the expression is resolved, so it is needed here only
+    try:
+        decoded = raw.withColumn("_v", F.expr("try_parse_json(payload)"))
+    finally:
+        conf.set(key, before)
+    return decoded.withColumn("_obj", F.col("_v").isNotNull() & F.col("payload").rlike(r"^\s*\{"))
 
 
 def extract_members(df: DataFrame, members: dict[str, str]) -> DataFrame:

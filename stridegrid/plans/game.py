@@ -12,13 +12,15 @@ from stridegrid.operators import matches
 from stridegrid.operators import environment as env_ops
 from stridegrid.operators import parse as parse_ops
 from stridegrid.operators import players as P
+from stridegrid.operators import saves
 from stridegrid.operators import settlement as S
 from stridegrid.operators import spatial as G
 from stridegrid.operators import territory as TR
 from stridegrid.operators import tracker as TK
 from stridegrid.plans.board import Board
 from stridegrid.plans.movement import REPORT_AS_OF, MovementPipeline
-from stridegrid.sources.tables import read_table
+from stridegrid.session import stored
+from stridegrid.sources.tables import read_table, spread
 
 TODAY = dt.date(2026, 5, 31)
 
@@ -323,3 +325,20 @@ def settle_order_book(spark: SparkSession, base: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, base: str) -> DataFrame:
     return matches.match_summary(read_table(spark, base, "match_logs"))
+
+
+def load_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Load all saved games into tables and put the newest one on the board; returns what each save gave.
+
+    The board's version holds ``users``, ``owned_zones``, ``balances`` and ``saved_battles`` of all saves
+    beside the state that the newest one restores.
+    """
+    read = stored(saves.read_saves(spread(_t(spark, base, "game_snapshots"))), "saves")
+
+    def after(state: dict[str, DataFrame], report: DataFrame) -> dict[str, DataFrame]:
+        users, held, battles = saves.saved_users(read), saves.saved_zones(read, state["zones"]), saves.saved_battles(read)
+        tables = {"users": users, "owned_zones": held, "balances": saves.saved_balances(users), "saved_battles": battles}
+        return tables | saves.restored(state, saves.newest(read), users, held, battles)
+
+    judge = lambda state: saves.load_report(read, saves.saved_users(read), saves.saved_zones(read, state["zones"]), saves.saved_battles(read))
+    return Board.of_tables(spark, base, "saved-games").settle(0, judge, after)

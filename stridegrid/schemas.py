@@ -61,6 +61,8 @@ GAME_ORDERS = _st(
 )
 MISSION_CLAIMS = _st(("user_id", _s), ("mission_id", _s), ("date", T.DateType()), ("claimed_at", _ts))
 
+GAME_SNAPSHOTS = _st(("snapshot_id", _l), ("saved_at", _ts), ("document", _s))
+
 TABLES = {
     "move_messages": MOVE_MESSAGES,
     "env_messages": ENV_MESSAGES,
@@ -74,6 +76,7 @@ TABLES = {
     "step_syncs": STEP_SYNCS,
     "game_orders": GAME_ORDERS,
     "mission_claims": MISSION_CLAIMS,
+    "game_snapshots": GAME_SNAPSHOTS,
 }
 
 # Vertex of a polygon ring, GeoJSON order.

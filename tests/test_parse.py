@@ -59,3 +59,12 @@ def test_copies_collapse(spark):
     doubled = m.unionByName(m)
     assert parse.parse_movements(doubled).count() == 1
     assert parse.parse_movements(doubled).where(F.col("reason").isNull()).count() == 1
+
+
+def test_repeated_members_count_once(spark):
+    m = moves(spark, [{"raw": '{"player_id": "a", "steps": 3, "player_id": "b", "steps": 5}'}])
+    row = parse.parse_movements(m).first()
+    assert (row.player_id, row.steps_delta, row.reason) == ("b", 5, None)
+    e = envs(spark, [{"raw": '{"type": "pollen", "type": "weather", "indice_multiplicador_tiempo": 1.2}'}])
+    row = parse.parse_environment(e).first()
+    assert (row.type, row.multiplier, row.reason) == ("weather", 1.2, None)
