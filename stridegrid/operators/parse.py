@@ -165,6 +165,12 @@ def parse_environment(raw: DataFrame, distinct: bool = True) -> DataFrame:
     return out
 
 
+def with_source(parsed_moves: DataFrame) -> DataFrame:
+    """Add ``source``: the message's own name of where it comes from, null if that is not a text."""
+    named = extract_members(decode_messages(parsed_moves), {"src": "$.source"})
+    return named.select(*parsed_moves.columns, _string("src").alias("source"))
+
+
 def readings(parsed_env: DataFrame) -> DataFrame:
     """Accepted multiplier readings: ``(seq, publish_ts, type, ts, multiplier)``."""
     return parsed_env.where(F.col("reason").isNull()).select("seq", "publish_ts", "type", "ts", "multiplier")

@@ -279,6 +279,15 @@ def encode_step_events(syncs: DataFrame) -> DataFrame:
     return rows.select("id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def encode_location_events(located: DataFrame) -> DataFrame:
+    """Location-topic messages of GPS fixes with the district each lies in, if any."""
+    body = F.struct(
+        F.col("player_id").alias("user_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
+        "zone_id", "zone_name", iso_utc_text(F.col("ts")).alias("timestamp"),
+    )
+    return located.select("seq", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
 def encode_battle_events(battles: DataFrame) -> DataFrame:
     created = F.col("result") == "ongoing"
     body = F.struct(

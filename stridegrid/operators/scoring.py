@@ -33,6 +33,7 @@ from stridegrid.functions.geo import haversine_py
 from stridegrid.functions.numeric import round_half_up
 from stridegrid.operators.asof import Timelines
 from stridegrid.operators.stretches import PART, Continued, continued, in_stretches, with_previous
+from stridegrid.operators.visibility import latest_visible
 
 US = 1_000_000
 
@@ -340,74 +341,13 @@ def attach_multiplier_event_time(events: DataFrame, rdg: DataFrame) -> DataFrame
     return out.withColumn("env_multiplier", F.col("air") * F.col("weather"))
 
 
-def publish_layers(rdg: DataFrame) -> DataFrame:
-    """Number the readings of each type into layers whose publish time never decreases in
-    ``(ts, seq)`` order: adds ``layer``.
-
-    Layer 0 holds the readings published no earlier than every reading before them; the
-    late ones are layered again. Within a layer, the readings visible at publish time ``P``
-    with ``ts <= T`` form a prefix, so a two-dimensional as-of lookup becomes two 1-D ones
-    per layer. Layers are few (one per depth of lateness); each pass checkpoints the rest.
-    """
-    from pyspark.sql import Window
-
-    from stridegrid.session import work_dir
-
-    work_dir(rdg.sparkSession)
-    rest = rdg.select("type", "seq", "ts", "publish_ts", "multiplier").checkpoint()
-    done = None
-    layer = 0
-    while True:
-        rows = rest.withColumn(
-            "_blk", F.floor(F.unix_micros("ts") / F.lit(30 * 86_400 * US)).cast("bigint")
-        )
-        # Running maximum of publish time before each row, in (ts, seq) order, in two levels.
-        w_local = Window.partitionBy("type", "_blk").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-        local = rows.withColumn("_pmax", F.max("publish_ts").over(w_local))
-        blocks = rows.groupBy("type", "_blk").agg(F.max("publish_ts").alias("_bmax"))
-        w_blocks = Window.partitionBy("type").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-        prior = blocks.select("type", "_blk", F.max("_bmax").over(w_blocks).alias("_prior"))
-        marked = local.join(prior, ["type", "_blk"], "left").withColumn(
-            "_late", F.coalesce(F.col("publish_ts") < F.greatest("_pmax", "_prior"), F.lit(False))
-        ).checkpoint()
-        cur = marked.where(~F.col("_late")).select("type", "seq", "ts", "publish_ts", "multiplier",
-                                                     F.lit(layer).alias("layer"))
-        done = cur if done is None else done.unionByName(cur)
-        rest = marked.where(F.col("_late")).select("type", "seq", "ts", "publish_ts", "multiplier").checkpoint()
-        layer += 1
-        if rest.isEmpty():
-            return done
-
-
 def attach_multiplier_visible(events: DataFrame, rdg: DataFrame) -> DataFrame:
     """Add ``env_multiplier`` = air x weather, each from the reading with the greatest
     ``(ts, seq)`` among those with ``ts <= event ts`` and ``publish_ts <= event publish_ts``
     (1.0 when none): what a live job could have known when the event arrived."""
-    layered = publish_layers(rdg)
-    vals = layered.select(
-        "type", "layer", "ts", "publish_ts", F.struct("ts", "seq", "multiplier").alias("r")
-    )
-    by_ts = vals.groupBy("type", "layer", "ts").agg(F.max("r").alias("value")).select(
-        F.format_string("%s|%d|t", "type", "layer").alias("series"), F.col("ts").alias("t"), "value"
-    )
-    by_pub = vals.groupBy("type", "layer", "publish_ts").agg(F.max("r").alias("value")).select(
-        F.format_string("%s|%d|p", "type", "layer").alias("series"), F.col("publish_ts").alias("t"), "value"
-    )
-    tls = Timelines(by_ts.unionByName(by_pub))
-    depth = 1 + max([int(s.split("|")[1]) for s in tls.ranges] or [0])
-    out = events
-    tmp = []
-    for rtype, name in TYPES:
-        cands = []
-        for li in range(depth):
-            a, b = f"_{name}{li}t", f"_{name}{li}p"
-            out = tls.join(out, "ts", f"{rtype}|{li}|t", a)
-            out = tls.join(out, "publish_ts", f"{rtype}|{li}|p", b)
-            cands.append(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.least(a, b)))
-            tmp.extend([a, b])
-        best = F.greatest(*cands) if len(cands) > 1 else cands[0]
-        out = out.withColumn(name, F.coalesce(best.getField("multiplier"), F.lit(1.0)))
-    return out.drop(*tmp).withColumn("env_multiplier", F.col("air") * F.col("weather"))
+    found = latest_visible(events, rdg, dict(TYPES))
+    names = [name for _, name in TYPES]
+    return found.withColumns({name: F.coalesce(name, F.lit(1.0)) for name in names}).withColumn("env_multiplier", F.col("air") * F.col("weather"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -86,7 +86,7 @@ def skip_ingested(feeds: DataFrame, markers: DataFrame | None = None, force: boo
     first = feeds.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     if markers is not None and not force:
         done = markers.select("user", "date")
-        first = first.join(done, first["user"].eqNullSafe(done["user"]) & (first["date"] == done["date"]), "left_anti")
+        first = first.join(done, first["user"].eqNullSafe(done["user"]) & first["date"].eqNullSafe(done["date"]), "left_anti")
     events = F.size(F.filter(F.coalesce("movements", F.array()), lambda m: iso_timestamp(m.getField("timestamp")).isNotNull()))
     return first.select(
         "feed_id", "user", "date", "source_repo",

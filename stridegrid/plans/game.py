@@ -12,15 +12,17 @@ from stridegrid.operators import matches
 from stridegrid.operators import environment as env_ops
 from stridegrid.operators import parse as parse_ops
 from stridegrid.operators import players as P
-from stridegrid.operators import saves
+from stridegrid.operators import saves, sources
 from stridegrid.operators import settlement as S
 from stridegrid.operators import spatial as G
 from stridegrid.operators import territory as TR
 from stridegrid.operators import tracker as TK
 from stridegrid.plans.board import Board
 from stridegrid.plans.movement import REPORT_AS_OF, MovementPipeline
-from stridegrid.session import stored
+from stridegrid.schemas import INGEST_MARKERS, INGESTED_EVENTS
+from stridegrid.session import scratch_path, stored
 from stridegrid.sources.tables import read_table, spread
+from stridegrid.sources.versions import Versions
 
 TODAY = dt.date(2026, 5, 31)
 
@@ -118,10 +120,40 @@ def skip_ingested(spark: SparkSession, base: str) -> DataFrame:
     return TK.skip_ingested(_t(spark, base, "tracker_feeds"))
 
 
+def ingest_feeds(tables: Versions, version: int, feeds: DataFrame, names: DataFrame, force: bool = False) -> bool:
+    """Turn new tracker feeds into movement events and topic messages, once per user and date.
+
+    What was ingested before is read from the ``markers`` of earlier versions. ``force`` takes all feeds again;
+    their events then stand in for the earlier ones of the same user and date.
+    """
+    run = F.lit(version).cast("long").alias("run")
+
+    def made() -> dict[str, DataFrame]:
+        done = tables.all_rows("markers", INGEST_MARKERS, before=version)
+        markers = stored(TK.skip_ingested(feeds, done, force), "markers")
+        events = stored(TK.tracker_events(feeds, names, markers), "tracker-events")
+        return {"markers": markers.select("*", run), "events": events.select("*", run), "messages": TK.encode_movement_events(events)}
+
+    return tables.write(version, made, {"events": "ts"})
+
+
+def ingested_events(tables: Versions) -> DataFrame:
+    """The events that count: for each user and date, those of the last run that took it."""
+    last = tables.all_rows("markers", INGEST_MARKERS).groupBy("user", "date").agg(F.max_by(F.struct("feed_id", "run"), F.struct("run", "feed_id")).alias("m"))
+    return tables.all_rows("events", INGESTED_EVENTS).join(last.select("m.*"), ["feed_id", "run"], "left_semi").drop("run")
+
+
 def tracker_daily_ingest(spark: SparkSession, base: str) -> DataFrame:
-    feeds = _t(spark, base, "tracker_feeds")
-    markers = TK.skip_ingested(feeds)
-    return TK.tracker_events(feeds, _t(spark, base, "tracker_names"), markers)
+    tables = Versions(spark, scratch_path(spark, "tracker-ingest"))
+    ingest_feeds(tables, 0, _t(spark, base, "tracker_feeds"), _t(spark, base, "tracker_names"))
+    return ingested_events(tables)
+
+
+def score_all_sources(spark: SparkSession, base: str) -> DataFrame:
+    pipeline, feeds = MovementPipeline(spark, base), _t(spark, base, "tracker_feeds")
+    tracked = TK.tracker_events(feeds, _t(spark, base, "tracker_names"), TK.skip_ingested(feeds))
+    events = sources.all_events(parse_ops.movements(pipeline.parsed_moves()), _t(spark, base, "step_syncs"), tracked, feeds)
+    return sources.score_all_sources(events, pipeline.readings(), pipeline.cfg)
 
 
 # Geometry and territory --------------------------------------------------------------
@@ -163,15 +195,20 @@ def zone_neighbour_lists(spark: SparkSession, base: str) -> DataFrame:
     return G.neighbour_lists(_edges(spark, base))
 
 
-def _fixes(spark, base) -> DataFrame:
+def _fixes(spark, base, *more: str) -> DataFrame:
     moves = parse_ops.movements(MovementPipeline(spark, base).parsed_moves())
-    return moves.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("seq", "latitude", "longitude")
+    return moves.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("seq", "latitude", "longitude", *more)
 
 
 def locate_points(spark: SparkSession, base: str) -> DataFrame:
     return G.locate_points(_fixes(spark, base), _geo(spark, base), _t(spark, base, "zones"))
 
 
+def encode_location_events(spark: SparkSession, base: str) -> DataFrame:
+    located = G.locate_points(_fixes(spark, base, "player_id", "ts"), _geo(spark, base), _t(spark, base, "zones"))
+    return P.encode_location_events(located)
+
+
 def nearest_zone(spark: SparkSession, base: str) -> DataFrame:
     return G.nearest_zone(_fixes(spark, base), G.zone_centroids(_geo(spark, base)))
 

@@ -12,7 +12,7 @@ from stridegrid.operators import environment as env_ops
 from stridegrid.operators import parse as parse_ops
 from stridegrid.operators import reports
 from stridegrid.operators import scoring
-from stridegrid.session import scratch_path
+from stridegrid.session import scratch_path, stored
 from stridegrid.sources.tables import read_table, spread
 from stridegrid.sources.versions import Versions
 
@@ -216,19 +216,34 @@ def write_backfill(spark: SparkSession, p: "MovementPipeline", out: str) -> None
 
 
 def archive_lines(raw: DataFrame, topic) -> DataFrame:
-    """``(topic, seq, line)``: the payload when it is JSON, else ``{"raw": payload}``."""
+    """``(topic, seq, line)``: the payload when it is JSON, else ``{"raw": payload}``.
+
+    Line breaks between the parts of a JSON text become spaces, so a message is always one line.
+    """
     valid = F.expr("try_parse_json(payload)").isNotNull()
-    line = F.when(valid, F.col("payload")).otherwise(F.to_json(F.struct(F.col("payload").alias("raw"))))
+    wrapped = F.to_json(F.struct(F.col("payload").alias("raw")))
+    line = F.when(valid, F.regexp_replace("payload", r"[\r\n]+", " ")).otherwise(wrapped)
     return raw.select(topic.alias("topic"), "seq", line.alias("line")).dropDuplicates(["topic", "seq"])
 
 
+def archive_topics(p: MovementPipeline, out: str) -> DataFrame:
+    """Write both topics as JSON lines below ``out``, one text folder per topic; returns the lines."""
+    moves = archive_lines(p.raw_moves(), F.lit("movements"))
+    lines = stored(moves.unionByName(archive_lines(p.raw_env(), F.col("topic"))), "archive-lines")
+    lines.select("topic", "line").write.partitionBy("topic").text(out)
+    return lines
+
+
 def archive_events(spark: SparkSession, base: str) -> DataFrame:
-    """Archive both topics as JSON lines, one text folder per topic."""
+    """Archive both topics as JSON lines."""
+    return archive_topics(MovementPipeline(spark, base), scratch_path(spark, "archive"))
 
-    p = MovementPipeline(spark, base)
-    lines = archive_lines(p.raw_moves(), F.lit("movements")).unionByName(
-        archive_lines(p.raw_env(), F.col("topic"))
-    )
-    out = scratch_path(spark, "archive")
-    lines.select("topic", "line").write.mode("overwrite").partitionBy("topic").text(out)
-    return lines
+
+def read_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Archive both topics, then replay the archive as a stream: ``(topic, value)`` of each message."""
+    from stridegrid.streaming import jobs
+
+    archive, out = scratch_path(spark, "archive"), scratch_path(spark, "replay")
+    archive_topics(MovementPipeline(spark, base), archive)
+    jobs.run_replay(spark, archive, out)
+    return jobs.replayed(spark, out)

@@ -63,6 +63,15 @@ MISSION_CLAIMS = _st(("user_id", _s), ("mission_id", _s), ("date", T.DateType())
 
 GAME_SNAPSHOTS = _st(("snapshot_id", _l), ("saved_at", _ts), ("document", _s))
 
+# Written by the daily tracker ingest; ``run`` is the version that added a row.
+INGEST_MARKERS = _st(
+    ("feed_id", _l), ("user", _s), ("date", _s), ("source_repo", _s), ("published_events", _l), ("fingerprint", _s), ("run", _l),
+)
+INGESTED_EVENTS = _st(
+    ("feed_id", _l), ("pos", _i), ("player_id", _s), ("ts", _ts), ("latitude", _d), ("longitude", _d),
+    ("speed_mps", _d), ("steps_delta", _l), ("source", _s), ("run", _l),
+)
+
 TABLES = {
     "move_messages": MOVE_MESSAGES,
     "env_messages": ENV_MESSAGES,
