@@ -69,7 +69,7 @@ def fit(docs: DataFrame, usable: Column, sample: int = SAMPLE) -> LanguageModel:
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrowtext.pieces(batches, 1):
+        for batch in arrowtext.pieces(batches, 1, 1 << 20):
             names = batch.column(0).dictionary_encode()
             own = names.indices.to_numpy()
             row, gram, n = gram_counts(batch.column(1))
@@ -143,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in arrowtext.pieces(batches, text_at, 4 << 20):
+        for batch in arrowtext.pieces(batches, text_at, 1 << 20):
             shares, rows = mixtures(batch.column(text_at), known)
             best, score = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             if len(rows):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridegrid.llm import arrowtext
 from stridegrid.llm.arrowtext import mix, powers, text_bytes, word_bounds, word_hashes
 from stridegrid.llm.components import components
-from stridegrid.llm.storage import hash_filter, maybe_in, stored
+from stridegrid.llm.storage import hash_filter, maybe_in, small_batches, stored
 from stridegrid.session import ship_package
 from stridegrid.sources.tables import read_table
 
@@ -118,7 +118,7 @@ _SKETCHES = "id long, bag binary, size long, bands array<long>"
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's bag digest, number of shingles and bands (none without shingles)."""
-    for batch in arrowtext.pieces(batches, 1, 4 << 20):
+    for batch in arrowtext.pieces(batches, 1, 1 << 20):
         hashes, rows = bags(batch.column(1))
         values = signatures(hashes, rows, len(batch))
         keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(batch), 1))
@@ -155,7 +155,7 @@ def _names_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(maybe_in(bits.value, batch.column(2).to_numpy().view(np.uint64))))
-            for part in arrowtext.pieces([batch], 1, 4 << 20):
+            for part in arrowtext.pieces([batch], 1, 1 << 20):
                 names = pa.array([x.tobytes() for x in shingle_names(part.column(1))], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), names], ["id", "names"])
 
@@ -254,26 +254,27 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows that repeat an id are texts of one document. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    slim = slim.where("id is not null")
-    sketches = stored(slim.mapInArrow(_sketches, _SKETCHES), "sketches")
-    texts = sketches.groupBy("bag").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
-    texts = stored(texts, "distinct-texts")
-    bands = texts.select("id", "size", F.xxhash64("bag").alias("one"), F.xxhash64("bag", F.lit(1)).alias("two"), F.explode("bands").alias("band"))
-    groups = bands.groupBy("band").agg(
-        F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), F.sum("size").alias("size")
-    )
-    groups = groups.where("n > 1").groupBy("n", "one", "two").agg(F.min("band").alias("band"), F.first("size").alias("size"))
-    groups = stored(groups.select("band", F.ceil(F.col("size") / volume).alias("blocks")), "shared-bands")
-    members = bands.select("id", "band").join(groups, "band")
-    members = stored(members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "members")
-    names = stored(_names_of(slim, members), "bags")
-    alone = members.withColumns({"label": F.col("id"), "seeks": F.lit(True), "home": F.lit(True)})
-    links = _compare(alone, names)
-    labels = components(links)
-    large = members.where("blocks > 1")
-    if not large.isEmpty():
-        labels = components(links.union(_compare(_across_blocks(large, labels), names)))
+    with small_batches(docs.sparkSession):
+        slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+        slim = slim.where("id is not null")
+        sketches = stored(slim.mapInArrow(_sketches, _SKETCHES), "sketches")
+        texts = sketches.groupBy("bag").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        texts = stored(texts, "distinct-texts")
+        bands = texts.select("id", "size", F.xxhash64("bag").alias("one"), F.xxhash64("bag", F.lit(1)).alias("two"), F.explode("bands").alias("band"))
+        groups = bands.groupBy("band").agg(
+            F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), F.sum("size").alias("size")
+        )
+        groups = groups.where("n > 1").groupBy("n", "one", "two").agg(F.min("band").alias("band"), F.first("size").alias("size"))
+        groups = stored(groups.select("band", F.ceil(F.col("size") / volume).alias("blocks")), "shared-bands")
+        members = bands.select("id", "band").join(groups, "band")
+        members = stored(members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "members")
+        names = stored(_names_of(slim, members), "bags")
+        alone = members.withColumns({"label": F.col("id"), "seeks": F.lit(True), "home": F.lit(True)})
+        links = _compare(alone, names)
+        labels = components(links)
+        large = members.where("blocks > 1")
+        if not large.isEmpty():
+            labels = components(links.union(_compare(_across_blocks(large, labels), names)))
     known = texts.select("bag", F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left")
     return sketches.select("id", "bag").join(known, "bag").select("id", F.coalesce("label", "first").alias("class_id"))
 
