@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridegrid.llm import encoding, languages, near_copies, secret_spans, templates
-from stridegrid.llm.storage import stored
+from stridegrid.llm.storage import small_batches, stored
 from stridegrid.sources.tables import read_table
 
 CLEAR_SHARE = 0.5
 """Share of a text that its main language must have."""
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table, computed in small batches: workers keep memory from stage to stage."""
+    with small_batches(df.sparkSession):
+        return stored(df, name)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts with a main language; fill in ``lang`` where it is missing.
 
@@ -25,7 +31,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     named = languages.identify(docs, languages.fit(docs, F.lit(True)))
     clear = named.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= CLEAR_SHARE))
     number = F.lit(-(2**63)) + F.monotonically_increasing_id()
-    return clear.withColumns({"lang": F.coalesce("lang", "lang_pred"), "doc_id": F.coalesce("doc_id", number)}).select(docs.columns)
+    filled = clear.withColumns({"lang": F.coalesce("lang", "lang_pred"), "doc_id": F.coalesce("doc_id", number)})
+    return _written(filled.select(docs.columns), "known-language")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +51,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaked = templates.leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("id").alias("doc_id")).distinct()
+    found = templates.leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("id").alias("doc_id"))
+    leaked = _written(found.distinct(), "leaked")
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -59,7 +67,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text."""
-    return encoding.encoded(docs, encoding.vocabulary_path()).withColumnRenamed("id", "doc_id")
+    return _written(encoding.encoded(docs, encoding.vocabulary_path()).withColumnRenamed("id", "doc_id"), "token-ids")
 
 
 STAGES = [
