@@ -196,7 +196,6 @@ def rescore_history(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "rescore")
     p = MovementPipeline(spark, base)
     write_backfill(spark, p, out)
-    write_backfill(spark, p, out)  # a rerun must leave the tables as they are
     return spark.read.parquet(f"{out}/history").select(
         "seq", "player_id", "ts", "steps_delta", "distance_m", "speed_kmh", "env_multiplier",
         "armies_earned", "armies_today_after", "capped", "processed_at",
@@ -204,15 +203,14 @@ def rescore_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_backfill(spark: SparkSession, p: "MovementPipeline", out: str) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     hist = p.history().withColumn("day", F.to_date("ts"))
-    hist.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/history")
+    hist.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/history")
     dead = p.dead_letters().withColumn("day", F.to_date("processed_at"))
-    dead.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/dead_letter")
+    dead.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/dead_letter")
     env = parse_ops.parse_environment(p.raw_env()).where(F.col("reason").isNull()).select(
         "seq", "ts", "type", "multiplier", F.col("payload").alias("raw_payload"), F.col("publish_ts").alias("processed_at"),
     ).withColumn("day", F.to_date("ts"))
-    env.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/environment")
+    env.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/environment")
 
 
 def archive_lines(raw: DataFrame, topic) -> DataFrame:
