@@ -3,14 +3,14 @@
 Geometry is GeoJSON (``[lon, lat]``). A district is an array of polygons, each an array of
 rings (outer first), each an array of ``struct<lon, lat>`` vertices. Polygon tests run as
 native higher-order functions (``aggregate``, ``exists``) over the vertex arrays, so the
-spatial joins stay in the JVM. Point lookups go through a grid: every polygon is listed
-under the grid cells its bounding box touches, and a point only tests the polygons of its
-own cell.
+spatial joins stay in the JVM. Point lookups go through a grid: polygons are cut along its
+cells, and a point only tests the edges that matter in its own cell.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from stridegrid.config import DEFAULT_CONFIG, GameConfig
 from stridegrid.functions.geo import EARTH_RADIUS_M, haversine_m
 from stridegrid.functions.text import blank_to_null, non_empty, slug
 from stridegrid.schemas import POLYGONS
+from stridegrid.session import stored
 
 CELL_DEG = 0.01
-BROADCAST_ROWS = 2_000_000
 
 
 def _to_vertex(pos: Column) -> Column:
@@ -137,90 +137,110 @@ def neighbour_lists(edges: DataFrame) -> DataFrame:
 # Point in polygon.
 
 
-def _edges(ring: Column) -> Column:
-    """Segments of a ring, closing segment included."""
-    nxt = F.concat(F.slice(ring, 2, F.size(ring)), F.array(ring.getItem(0)))
-    return F.arrays_zip(ring.alias("a"), nxt.alias("b"))
+PIECES_PER_POLYGON = 64
+"""Grid cells per polygon, on average and at most about; they set how fine the grid is."""
 
 
-def _on_boundary(ring: Column, x: Column, y: Column) -> Column:
+def _ring_edges(ring: Column) -> Column:
+    """Segments of a ring, closing segment included, as ``struct<ax, ay, bx, by>``."""
+    after = F.concat(F.slice(ring, 2, F.size(ring)), F.array(ring.getItem(0)))
+    return F.zip_with(ring, after, lambda a, b: F.struct(
+        a.getField("lon").alias("ax"), a.getField("lat").alias("ay"), b.getField("lon").alias("bx"), b.getField("lat").alias("by")
+    ))
+
+
+def _ends(e: Column) -> tuple[Column, Column, Column, Column]:
+    return e.getField("ax"), e.getField("ay"), e.getField("bx"), e.getField("by")
+
+
+def _on_boundary(edges: Column, x: Column, y: Column) -> Column:
     def on(e):
-        ax, ay = e.getField("a").getField("lon"), e.getField("a").getField("lat")
-        bx, by = e.getField("b").getField("lon"), e.getField("b").getField("lat")
+        ax, ay, bx, by = _ends(e)
         cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
         return (cross == 0) & (x >= F.least(ax, bx)) & (x <= F.greatest(ax, bx)) & (y >= F.least(ay, by)) & (y <= F.greatest(ay, by))
 
-    return F.exists(_edges(ring), on)
+    return F.exists(edges, on)
 
 
-def _crossings(ring: Column, x: Column, y: Column) -> Column:
-    def step(acc, e):
-        ax, ay = e.getField("a").getField("lon"), e.getField("a").getField("lat")
-        bx, by = e.getField("b").getField("lon"), e.getField("b").getField("lat")
+def _encloses(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a ray to the east crosses the ring an odd number of times."""
+    def crossed(odd, e):
+        ax, ay, bx, by = _ends(e)
         hit = ((ay > y) != (by > y)) & (x < (bx - ax) * (y - ay) / (by - ay) + ax)
-        return acc + F.when(hit, 1).otherwise(0)
+        return odd != F.coalesce(hit, F.lit(False))
 
-    return F.aggregate(_edges(ring), F.lit(0), step)
+    return F.aggregate(edges, F.lit(False), crossed)
 
 
-def _in_ring(ring: Column, x: Column, y: Column) -> Column:
-    return (_crossings(ring, x, y) % 2 == 1) & ~_on_boundary(ring, x, y)
-
-
-def polygon_contains(poly: Column, x: Column, y: Column) -> Column:
-    """Strictly inside the outer ring and not inside or on any hole."""
-    outer = poly.getItem(0)
-    holes = F.slice(poly, 2, F.greatest(F.size(poly) - 1, F.lit(0)))
-    return _in_ring(outer, x, y) & ~F.exists(holes, lambda h: (_crossings(h, x, y) % 2 == 1) | _on_boundary(h, x, y))
+def polygon_contains(rings: Column, x: Column, y: Column) -> Column:
+    """Strictly inside the outer ring and not inside or on any hole; ``rings`` are arrays of edges."""
+    outer = rings.getItem(0)
+    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
+    return _encloses(outer, x, y) & ~_on_boundary(outer, x, y) & ~F.exists(holes, lambda h: _encloses(h, x, y) | _on_boundary(h, x, y))
 
 
 def _cell(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(cell)).cast("bigint")
 
 
-def polygon_cells(geo: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """``(cx, cy, cands)``: per grid cell, the polygons whose bounding box touches it, as an
-    array sorted by zone id."""
+def polygon_cells(geo: DataFrame, cell: float | None = None) -> tuple[DataFrame, float]:
+    """Polygons cut along a grid: ``(cx, cy, inside, pieces)`` per cell that a polygon touches, and the cell size.
+
+    ``inside`` is the smallest id of the zones that fill the whole cell. ``pieces`` are the polygons with an
+    edge in the cell, each with only those edges that can decide about a point there: the ones that
+    pass the cell's latitudes and do not lie west of it. Without ``cell`` the grid fits the polygons' sizes.
+    """
     polys = geo.select("zone_id", F.explode("polygons").alias("poly"))
-    ring = F.col("poly").getItem(0)
-    lons = F.transform(ring, lambda v: v.getField("lon"))
-    lats = F.transform(ring, lambda v: v.getField("lat"))
+    lons = F.transform(F.col("poly").getItem(0), lambda v: v.getField("lon"))
+    lats = F.transform(F.col("poly").getItem(0), lambda v: v.getField("lat"))
     boxed = polys.select(
-        "zone_id", "poly",
+        "zone_id", F.transform("poly", _ring_edges).alias("rings"),
         F.array_min(lons).alias("minx"), F.array_max(lons).alias("maxx"),
         F.array_min(lats).alias("miny"), F.array_max(lats).alias("maxy"),
     )
+    if cell is None:
+        wide, high = F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny")
+        area, girth = boxed.agg(F.avg(wide * high), F.avg(wide + high)).first()
+        cell = max(math.sqrt((area or 0) * 2 / PIECES_PER_POLYGON), (girth or 0) * 2 / PIECES_PER_POLYGON) or CELL_DEG
     cells = boxed.select(
         "*", F.explode(F.sequence(_cell(F.col("minx"), cell), _cell(F.col("maxx"), cell))).alias("cx"),
     ).select("*", F.explode(F.sequence(_cell(F.col("miny"), cell), _cell(F.col("maxy"), cell))).alias("cy"))
-    return cells.groupBy("cx", "cy").agg(
-        F.array_sort(F.collect_list(F.struct("zone_id", "minx", "maxx", "miny", "maxy", "poly"))).alias("cands")
-    )
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
-def locate_points(points: DataFrame, geo: DataFrame, zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """Left join of points ``(seq, latitude, longitude)`` to the containing zone (smallest id
-    when several contain it). The grid table is measured and broadcast when small; points
-    never shuffle then."""
-    from stridegrid.session import work_dir
-
-    work_dir(points.sparkSession)
-    grid = _maybe_broadcast(polygon_cells(geo, cell))
+    slack = cell * 1e-6  # a point may be dealt to the next cell by rounding
+    west, south = F.col("cx") * cell - slack, F.col("cy") * cell - slack
+    east, north = (F.col("cx") + 1) * cell + slack, (F.col("cy") + 1) * cell + slack
+
+    def decides(e):
+        ax, ay, bx, by = _ends(e)
+        return (F.greatest(ay, by) >= south) & (F.least(ay, by) <= north) & (F.greatest(ax, bx) >= west)
+
+    def touches(e):
+        return decides(e) & (F.least(e.getField("ax"), e.getField("bx")) <= east)
+
+    edge = F.exists("rings", lambda r: F.exists(r, touches))
+    cut = F.transform("rings", lambda r: F.filter(r, decides))
+    centre = polygon_contains(F.col("cut"), (F.col("cx") + 0.5) * cell, (F.col("cy") + 0.5) * cell)
+    pieces = cells.select("zone_id", "cx", "cy", edge.alias("edge"), cut.alias("cut"))
+    pieces = pieces.where(F.col("edge") | centre)
+    return pieces.groupBy("cx", "cy").agg(
+        F.min(F.when(~F.col("edge"), F.col("zone_id"))).alias("inside"),
+        F.array_sort(F.collect_list(F.when(F.col("edge"), F.struct("zone_id", F.col("cut").alias("rings"))))).alias("pieces"),
+    ), cell
+
+
+def locate_points(points: DataFrame, geo: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
+    """Left join of points with ``latitude`` and ``longitude`` to the containing zone (smallest id
+    when several contain it).
+
+    Points meet the cut polygons of their grid cell (see ``polygon_cells``); only those in cells with an
+    edge are tested against it. The grid is written first, so Spark knows its bytes and chooses the join by them.
+    """
+    cells, cell = polygon_cells(geo, cell)
+    grid = stored(cells, "polygon-cells")
     p = points.withColumn("cx", _cell(F.col("longitude"), cell)).withColumn("cy", _cell(F.col("latitude"), cell))
-    j = p.join(grid, ["cx", "cy"], "left")
     x, y = F.col("longitude"), F.col("latitude")
-    def inside(c):
-        # The bounding-box test is cheap and rejects most candidates before ray casting.
-        in_box = (c.getField("minx") < x) & (x < c.getField("maxx")) & (c.getField("miny") < y) & (y < c.getField("maxy"))
-        return in_box & polygon_contains(c.getField("poly"), x, y)
-
-    hits = F.filter(F.coalesce(F.col("cands"), F.array()), inside)
-    located = j.select(*points.columns, F.try_element_at(hits, F.lit(1)).getField("zone_id").alias("zone_id"))
+    hits = F.filter("pieces", lambda c: polygon_contains(c.getField("rings"), x, y))
+    cut = F.when(F.size("pieces") > 0, F.try_element_at(hits, F.lit(1)).getField("zone_id"))
+    located = p.join(grid, ["cx", "cy"], "left").select(*points.columns, F.least("inside", cut).alias("zone_id"))
     z = zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name"),
                      blank_to_null(F.col("owner_clan_id")).alias("owner"))
     return located.join(z, "zone_id", "left").select(*points.columns, "zone_id", "zone_name", "owner")
@@ -232,8 +252,9 @@ def locate_points(points: DataFrame, geo: DataFrame, zones: DataFrame, cell: flo
 
 def _lower_bound_outside(lat: Column, lon: Column, x0: Column, x1: Column, y0: Column, y1: Column) -> Column:
     """A lower bound, in metres, on the great-circle distance from a point inside the box
-    [x0, x1] x [y0, y1] (degrees) to any point outside it."""
+    [x0, x1] x [y0, y1] (degrees) to any point outside it. Boxes end at the 180th meridian."""
     r = F.lit(EARTH_RADIUS_M)
+    x0, x1 = F.greatest(x0, F.lit(-180.0)), F.least(x1, F.lit(180.0))
     dn = r * F.radians(y1 - lat)
     ds = r * F.radians(lat - y0)
     # Distance to a meridian dl degrees away is at least R asin(cos(phi_max) sin(dl)).
@@ -244,63 +265,67 @@ def _lower_bound_outside(lat: Column, lon: Column, x0: Column, x1: Column, y0: C
     return F.least(dn, ds, de, dw)
 
 
-def nearest_zone(points: DataFrame, centroids: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """Exact nearest centroid (haversine, ties by zone id) for every point, no radius.
+def _turned(v: Column) -> Column:
+    """An angle in degrees within [-180, 180): distances don't change, and far-off values stay on the grid."""
+    return F.when(F.abs(v) <= 180, v).otherwise(F.pmod(v + 180, F.lit(360.0)) - 180)
 
-    Round k uses grid cells ``cell x 4^k`` wide: every centroid is listed under the 3 x 3
-    cells around its own, and a point tests the candidates of its cell. The best candidate
-    is final when it is closer than any point outside the searched square could be; other
-    points go to the next, coarser round. The candidate table stays about nine times the
-    centroid count in every round, and once the square covers every centroid the answer is
-    final, so every point is answered exactly. Each round checkpoints the open points.
-    """
-    from stridegrid.session import work_dir
 
-    spark = points.sparkSession
-    work_dir(spark)
-    cent = centroids.select("zone_id", "lat", "lon").checkpoint()
-    ext = cent.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).collect()[0]
-    if ext[0] is None:
-        return points.select("seq", F.lit(None).cast("string").alias("zone_id"), F.lit(None).cast("double").alias("distance_m"))
-    open_pts = points.select("seq", "latitude", "longitude").checkpoint()
-    done = []
-    size = cell
+def _cell_candidates(cells: DataFrame, centroids: DataFrame, cell: float) -> DataFrame:
+    """``(cx, cy, cands)``: for each grid cell, every centroid that is the nearest to some point of it.
+
+    With D the distance from the cell's middle to its nearest centroid and r from the middle to a corner,
+    those centroids lie within D + 2r of the middle. Each round lists every centroid under the 3 x 3 cells
+    around its own in a coarser grid, at first with about one centroid a cell; a cell is done once nothing outside
+    that square can be as near. The square covers all centroids in the end, so every cell gets its list.
+    """
+    ext = centroids.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"), F.count("*")).first()
+    reach = 2 * (EARTH_RADIUS_M * math.radians(cell) * math.sqrt(0.5) + 1)
+    lat, lon = (F.col("cy") + 0.5) * cell, (F.col("cx") + 0.5) * cell
+    left = cells.select("cx", "cy", lat.alias("mid_lat"), lon.alias("mid_lon"))
+    done, size = [], max(4 * cell, math.sqrt((ext[1] - ext[0]) * (ext[3] - ext[2]) / ext[4]))
     while True:
-        cand = cent.select(
-            "zone_id", "lat", "lon", _cell(F.col("lon"), size).alias("_x"), _cell(F.col("lat"), size).alias("_y")
-        ).select(
-            "zone_id", "lat", "lon", F.explode(F.sequence(F.col("_x") - 1, F.col("_x") + 1)).alias("cx"), "_y"
-        ).select("zone_id", "lat", "lon", "cx", F.explode(F.sequence(F.col("_y") - 1, F.col("_y") + 1)).alias("cy"))
-        table = _maybe_broadcast(cand.groupBy("cx", "cy").agg(F.collect_list(F.struct("zone_id", "lat", "lon")).alias("cands")))
-        p = open_pts.withColumn("cx", _cell(F.col("longitude"), size)).withColumn("cy", _cell(F.col("latitude"), size))
-        j = p.join(table, ["cx", "cy"], "left")
-        dists = F.transform(
-            F.coalesce(F.col("cands"), F.array()),
-            lambda c: F.struct(
-                haversine_m(F.col("latitude"), F.col("longitude"), c.getField("lat"), c.getField("lon")).alias("d"),
-                c.getField("zone_id").alias("zone_id"),
-            ),
-        )
-        best = F.array_min(dists)
-        x0 = (F.col("cx") - 1) * size
-        x1 = (F.col("cx") + 2) * size
-        y0 = (F.col("cy") - 1) * size
-        y1 = (F.col("cy") + 2) * size
+        around = lambda v: F.explode(F.sequence(_cell(v, size) - 1, _cell(v, size) + 1))
+        listed = centroids.select("*", around(F.col("lon")).alias("gx")).select("*", around(F.col("lat")).alias("gy"))
+        near = listed.groupBy("gx", "gy").agg(F.collect_list(F.struct("zone_id", "lat", "lon")).alias("near"))
+        met = left.withColumns({"gx": _cell(F.col("mid_lon"), size), "gy": _cell(F.col("mid_lat"), size)}).join(near, ["gx", "gy"], "left")
+        far = lambda c: haversine_m(F.col("mid_lat"), F.col("mid_lon"), c.getField("lat"), c.getField("lon"))
+        x0, x1 = (F.col("gx") - 1) * size, (F.col("gx") + 2) * size
+        y0, y1 = (F.col("gy") - 1) * size, (F.col("gy") + 2) * size
         covers_all = (x0 <= ext[2]) & (x1 > ext[3]) & (y0 <= ext[0]) & (y1 > ext[1])
-        bound = _lower_bound_outside(F.col("latitude"), F.col("longitude"), x0, x1, y0, y1)
-        judged = j.select(
-            "seq", "latitude", "longitude", best.alias("best"),
-            (best.isNotNull() & (covers_all | (best.getField("d") < bound))).alias("_final"),
-        ).checkpoint()
-        done.append(judged.where("_final").select("seq", F.col("best.zone_id").alias("zone_id"), F.col("best.d").alias("distance_m")))
-        open_pts = judged.where(~F.col("_final")).select("seq", "latitude", "longitude").checkpoint()
-        if open_pts.isEmpty():
-            break
-        size *= 4
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+        limit = F.array_min(F.transform("near", far)) + reach
+        final = covers_all | (limit < _lower_bound_outside(F.col("mid_lat"), F.col("mid_lon"), x0, x1, y0, y1))
+        # The limit goes through a lambda of its own; as a column it would be worked out again for each centroid.
+        cands = F.transform(F.array(limit), lambda most: F.filter("near", lambda c: far(c) <= most)).getItem(0)
+        judged = stored(
+            met.select("cx", "cy", "mid_lat", "mid_lon", F.coalesce(final, F.lit(False)).alias("final"), cands.alias("cands")),
+            "cell-candidates",
+        )
+        done.append(judged.where("final").select("cx", "cy", "cands"))
+        left = judged.where("not final").select("cx", "cy", "mid_lat", "mid_lon")
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        size *= 16
+
+
+def nearest_zone(points: DataFrame, centroids: DataFrame, cell: float = CELL_DEG / 4) -> DataFrame:
+    """Exact nearest centroid (haversine, ties by zone id) for every point, no radius.
+
+    Candidates are found once per grid cell that holds a point (see ``_cell_candidates``); every point is then
+    joined once to the short list of its cell. Points without a position get no zone.
+    """
+    cents = stored(centroids.select("zone_id", "lat", "lon"), "centroids")
+    if cents.isEmpty():
+        return points.select("seq", F.lit(None).cast("string").alias("zone_id"), F.lit(None).cast("double").alias("distance_m"))
+    dealt = points.select(
+        "seq", "latitude", "longitude", _cell(_turned(F.col("longitude")), cell).alias("cx"), _cell(_turned(F.col("latitude")), cell).alias("cy")
+    )
+    occupied = stored(dealt.where("cx is not null and cy is not null").select("cx", "cy").distinct(), "occupied-cells")
+    lists = _cell_candidates(occupied, cents, cell)
+    away = lambda c: F.struct(
+        haversine_m(F.col("latitude"), F.col("longitude"), c.getField("lat"), c.getField("lon")).alias("d"), c.getField("zone_id").alias("zone_id")
+    )
+    best = dealt.join(lists, ["cx", "cy"], "left").select("seq", F.array_min(F.transform("cands", away)).alias("best"))
+    return best.select("seq", "best.zone_id", F.col("best.d").alias("distance_m"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridegrid.config import DEFAULT_CONFIG, GameConfig
 from stridegrid.functions.text import non_empty
-from stridegrid.operators.ranking import global_rank
+from stridegrid.operators.ranking import global_rank, rank_within
 
 
 def board(zones: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def border_pressure(zones: DataFrame, edges: DataFrame, cfg: GameConfig = DEFAUL
                     (ratio >= cfg.critical_pressure).alias("critical"))
 
 
-def expansion_targets(zones: DataFrame, edges: DataFrame) -> DataFrame:
+def _expansions(zones: DataFrame, edges: DataFrame) -> DataFrame:
     eb = edge_board(zones, edges).where(F.col("owner").isNull())  # free zone at zone_id
     per_free = eb.groupBy("zone_id").agg(
         F.count("*").alias("degree"), F.count_if(F.col("n_owner").isNotNull()).alias("owned_nb")
@@ -74,11 +74,15 @@ def expansion_targets(zones: DataFrame, edges: DataFrame) -> DataFrame:
     )
     j = per_owner.join(per_free, "zone_id")
     score = (3 * (F.col("owned_nb") - F.col("mine")) + F.col("degree")).cast("double")
-    w = Window.partitionBy("owner").orderBy(F.desc("score"), F.asc("zone_id"))
-    return j.select("owner", "zone_id", score.alias("score")).withColumn("rank", F.row_number().over(w).cast("int"))
+    return j.select("owner", "zone_id", score.alias("score"))
 
 
-def attack_options(zones: DataFrame, edges: DataFrame, cfg: GameConfig = DEFAULT_CONFIG) -> DataFrame:
+def expansion_targets(zones: DataFrame, edges: DataFrame) -> DataFrame:
+    """Free zones next to each owner's, the best scored first."""
+    return rank_within(_expansions(zones, edges), "owner", [F.desc("score"), F.asc("zone_id")])
+
+
+def _attacks(zones: DataFrame, edges: DataFrame, cfg: GameConfig) -> DataFrame:
     eb = edge_board(zones, edges)
     pairs = eb.where(
         F.col("owner").isNotNull() & (F.col("d") >= cfg.min_garrison) & F.col("n_owner").isNotNull()
@@ -103,13 +107,17 @@ def attack_options(zones: DataFrame, edges: DataFrame, cfg: GameConfig = DEFAULT
         .when(margin > 0, 4)
         .when(margin == 0, 5)
     )
-    rows = j.select(
+    return j.select(
         "owner", F.col("zone_id").alias("source"), F.col("neighbor_id").alias("target"), margin.alias("margin"),
         cls.cast("int").alias("class"), F.least(F.lit(3), F.col("d") - 1).cast("int").alias("dice"),
         F.col("n_d").alias("_td"), F.col("d").alias("_sd"),
     ).where(F.col("class").isNotNull())
-    w = Window.partitionBy("owner").orderBy("class", "_td", F.desc("_sd"), "target", "source")
-    return rows.withColumn("rank", F.row_number().over(w).cast("int")).drop("_td", "_sd")
+
+
+def attack_options(zones: DataFrame, edges: DataFrame, cfg: GameConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Attacks open to each owner, the most promising first."""
+    order = [F.asc("class"), F.asc("_td"), F.desc("_sd"), F.asc("target"), F.asc("source")]
+    return rank_within(_attacks(zones, edges, cfg), "owner", order).drop("_td", "_sd")
 
 
 def frontier_strongholds(zones: DataFrame, edges: DataFrame) -> DataFrame:
@@ -133,13 +141,14 @@ def recommend_actions(zones: DataFrame, edges: DataFrame, players: DataFrame, cl
         F.min_by("zone_id", F.struct((-F.col("ratio")).alias("r"), F.col("zone_id").alias("z"))).alias("_crit")
     )
     strong = frontier_strongholds(zones, edges).select("owner", F.col("zone_id").alias("_strong"))
-    exp1 = expansion_targets(zones, edges).where(F.col("rank") == 1).select("owner", F.col("zone_id").alias("_exp"))
-    att_rows = attack_options(zones, edges, cfg)
+    best = F.struct((-F.col("score")).alias("s"), "zone_id")
+    exp1 = _expansions(zones, edges).groupBy("owner").agg(F.min_by("zone_id", best).alias("_exp"))
+    att_rows = _attacks(zones, edges, cfg)
     if cfg.equal_odds_draw >= cfg.equal_odds_threshold:
         att_rows = att_rows.where(F.col("class") != 5)
-    w = Window.partitionBy("owner").orderBy("class", "rank")
-    att1 = att_rows.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).select(
-        "owner", F.col("target").alias("_att_t"), F.col("source").alias("_att_s")
+    order = F.struct("class", "_td", (-F.col("_sd")).alias("s"), "target", "source")
+    att1 = att_rows.groupBy("owner").agg(F.min_by(F.struct("target", "source"), order).alias("a")).select(
+        "owner", F.col("a.target").alias("_att_t"), F.col("a.source").alias("_att_s")
     )
     j = owners.join(pp, "owner", "left").join(cp, "owner", "left").join(crit, "owner", "left") \
         .join(strong, "owner", "left").join(exp1, "owner", "left").join(att1, "owner", "left")

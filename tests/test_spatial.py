@@ -1,4 +1,6 @@
 import json
+import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -62,3 +64,44 @@ def test_nearest_zone_is_exact_far_away(spark):
     pts = spark.createDataFrame([(1, 40.01, -3.9), (2, 60.0, 10.0), (3, 40.06, -3.96)], "seq long, latitude double, longitude double")
     got = {r["seq"]: r["zone_id"] for r in spatial.nearest_zone(pts, cents).collect()}
     assert got == {1: "z1", 2: "z3", 3: "z2"}
+
+
+def test_cut_polygons_hold_the_same_points_as_whole_ones(spark):
+    """Stars with a hole, over a grid of any width, against ray casting over all edges."""
+    rng = random.Random(5)
+    polys = []
+    for i in range(6):
+        cx, cy = rng.uniform(0, 2), rng.uniform(-1, 1)
+        star = [[round(cx + r * math.cos(t * math.pi / 9), 5), round(cy + r * math.sin(t * math.pi / 9), 5)] for t in range(18) for r in [rng.uniform(0.3, 1)]]
+        hole = [[cx - 0.1, cy - 0.1], [cx + 0.1, cy - 0.1], [cx, cy + 0.1]]
+        polys.append((f"p{i}", [star + star[:1], hole + hole[:1]]))
+    points = [(i, rng.uniform(-2, 2), rng.uniform(-1, 3)) for i in range(2000)] + [(2000, polys[0][1][0][3][1], polys[0][1][0][3][0])]
+
+    def odd(ring, x, y):
+        return sum((a[1] > y) != (b[1] > y) and x < (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) + a[0] for a, b in zip(ring, ring[1:])) % 2 == 1
+
+    expected = {}
+    for seq, y, x in points:
+        inside = [f"zona-{n}" for n, (outer, hole) in polys if [x, y] not in outer and odd(outer, x, y) and not odd(hole, x, y)]
+        expected[seq] = min(inside, default=None)
+    geo, zones = _geo(spark, polys)
+    pts = spark.createDataFrame(points, "seq long, latitude double, longitude double")
+    for cell in (None, 0.07, 3.0):
+        assert {r.seq: r.zone_id for r in spatial.locate_points(pts, geo, zones, cell).collect()} == expected
+
+
+def test_nearest_zone_matches_all_distances(spark):
+    rng = random.Random(6)
+    cents = [(f"z{i:02}", rng.gauss(40, 0.05), rng.gauss(-3.7, 0.05)) for i in range(40)] + [("z98", -17.0, 179.9), ("z99", 40.0, -3.7), ("z97", 40.0, -3.7)]
+    points = [(i, rng.gauss(40, 0.1), rng.gauss(-3.7, 0.1)) for i in range(500)]
+    points += [(1000 + i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(100)] + [(2000, -17.0, -179.99), (2001, 40.0, -3.7), (2002, 40.0, 356.3)]
+
+    def away(lat, lon, c):
+        a, b = math.radians(lat), math.radians(c[1])
+        return math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(c[2] - lon) / 2) ** 2
+
+    pts = spark.createDataFrame([*points, (3000, None, 1.0)], "seq long, latitude double, longitude double")
+    got = {r.seq: r.zone_id for r in spatial.nearest_zone(pts, spark.createDataFrame(cents, "zone_id string, lat double, lon double")).collect()}
+    assert got.pop(3000) is None
+    assert got.pop(2002) in ("z97", "z99")  # equal but for rounding of the turned angle
+    assert got == {seq: min(cents, key=lambda c: (away(lat, lon, c), c[0]))[0] for seq, lat, lon in points if seq != 2002}
