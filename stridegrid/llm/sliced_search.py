@@ -92,15 +92,15 @@ def _quantised(vector: pa.Array, scale: float) -> np.ndarray:
 def top_k(vectors: DataFrame, queries: Column, k: int = 5, scale: float = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` best other rows of each row for which ``queries`` holds: ``query_id``, ``rank``, ``id``, ``score``.
 
-    Scores are inner products of floor(``scale`` * component). Ties go to the smaller id. Null or empty
-    vectors and vectors with null or non-finite components take no part. Vectors of different lengths
+    Scores are inner products of floor(``scale`` * component). Ties go to the smaller id. Rows without an
+    id, null or empty vectors and vectors with null or non-finite components take no part. Vectors of different lengths
     are compared only with those of the same length. Quantised products must fit in 64 bits.
     Rows and queries meet in blocks of bounded size.
     """
     ship_package(vectors.sparkSession)
     finite = F.forall(F.col("v"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"), queries.alias("asks"))
-    rows = rows.where((F.size("v") > 0) & finite).withColumn("dims", F.size("v"))
+    rows = rows.where(F.col("id").isNotNull() & (F.size("v") > 0) & finite).withColumn("dims", F.size("v"))
     count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, chunks = -(-count // ROWS) or 1, -(-asking // QUERIES) or 1
     own = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")

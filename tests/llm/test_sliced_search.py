@@ -32,7 +32,7 @@ def test_corpus_matches_plain_products(spark, data_dir):
 
 def test_odd_vectors(spark):
     rows = [(0, [0.5, 0.5]), (1, [0.5, 0.5]), (2, None), (3, []), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [-1.0, 0.0]), (7, [0.5, 0.5]), (8, [0.0, 0.0])]
-    table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, score int")
+    table = spark.createDataFrame([(*r, 1) for r in [*rows, (None, [9.0, 9.0])]], "vec_id long, embedding array<float>, score int")
     got = {tuple(r) for r in top_k(table, F.lit(True), 2).collect()}
     assert got == plain(rows, lambda i: True, 2)
     assert top_k(table.limit(0), F.lit(True)).count() == 0
