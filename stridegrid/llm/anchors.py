@@ -19,10 +19,11 @@ _PLACE = np.uint64((1 << 22) - 1)
 
 
 class Segments(NamedTuple):
-    """Parallel arrays: a segment's first window, its number of windows, anchor and content hash."""
+    """Parallel arrays: a segment's first window, its number of windows, where in it the anchor stands, anchor and content hash."""
 
     start: np.ndarray
     windows: np.ndarray
+    at: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
 
@@ -58,9 +59,11 @@ def segments(values, bounds: np.ndarray, window: int, gram: int) -> Iterator[Seg
         change[1:-1] = least[1:] != least[:-1]
         first = np.flatnonzero(whole[1:-1] & (change[:-1] | ~whole[:-2]))
         last = np.flatnonzero(whole[1:-1] & (change[1:] | ~whole[2:]))
+        at = (least[first] & _PLACE).astype(np.int64)
         yield Segments(
             first + base,
             last - first + 1,
-            grams[(least[first] & _PLACE).astype(np.int64)],
+            at - first,
+            grams[at],
             mix((prefix[last + window] - prefix[first]) * down[first]),
         )

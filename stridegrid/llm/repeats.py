@@ -4,13 +4,18 @@ Both removers look for windows of fixed length (bytes or words) that also start
 
 1. Texts are cut into segments under content-defined anchors (``anchors``); counting anchors shows
    which repeat. Most text ends here.
-2. Segments of repeated anchors are kept with their place. Equal segments repeat as a whole.
+2. Segments of repeated anchors are counted by the hash of their content. Equal segments repeat as
+   a whole; no text is needed for that.
 3. Segments that share an anchor but differ, as at the ends of a shared passage, are compared
-   byte by byte (Burrows-Wheeler transform) or word by word (suffix automaton), each distinct
-   segment once, in groups of bounded size. Anchors with too many segments for one group are
-   settled by counting the hashes of their windows, which spreads over the cluster.
+   byte by byte (Burrows-Wheeler transform) or word by word (suffix automaton), in groups of
+   bounded size, unless what stands next to the anchor shows that they share no window. The text of each distinct segment is fetched once, from the first document that
+   holds it. Anchors with too many distinct segments for one group are settled by counting the
+   hashes of their windows, which spreads over the cluster.
 4. What was found goes back to the documents by their ids.
 
+Segments are cut anew for steps 2 and 4 rather than kept, and each step ends in a small table, so the
+disk holds the shuffled rows of one step at a time.
+
 Ids must be unique, but may be missing: texts without an id count as later than all others. Null texts count as empty. Other columns of the input are ignored.
 """
 
@@ -18,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,16 +36,18 @@ from stridegrid.llm.anchors import segments
 from stridegrid.llm.arrowtext import BYTE_VALUES, mix, powers, text_bytes, word_bounds, word_hashes
 from stridegrid.llm.automaton import SuffixAutomaton
 from stridegrid.llm.bwt import SEPARATOR, repeated_windows
-from stridegrid.llm.storage import hash_filter, maybe_in, stored
+from stridegrid.llm.storage import hash_filter, maybe_in, small_batches, stored
 from stridegrid.session import ship_package
 
 GROUP_BYTES = 2 << 20
 """Text of differing segments that one task compares at a time, about."""
 
 CROWDED = 50_000
-"""Segments of one anchor from which on its windows are counted by hash instead."""
+"""Distinct segments of one anchor from which on its windows are counted by hash instead, and copies of
+a segment from which on they are dealt to several tasks."""
 
-_REMEMBERED = 1 << 19
+_PIECE = 4 << 20
+"""Bytes of text that a task looks at together, about."""
 
 
 def _units(batch: pa.RecordBatch, words: bool):
@@ -54,7 +62,7 @@ def _units(batch: pa.RecordBatch, words: bool):
 
 def _anchors(words: bool, window: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrowtext.pieces(batches, 1):
+        for batch in arrowtext.pieces(batches, 1, _PIECE):
             ids = batch.column(0).to_numpy()
             _, values, bounds, _, _ = _units(batch, words)
             for found in segments(values, bounds, window, gram):
@@ -67,32 +75,26 @@ def _anchors(words: bool, window: int, gram: int):
     return run
 
 
-_PLACES = "anchor long, content long, id long, start long, windows int, text binary"
+_PLACES = "anchor long, content long, id long, start long, windows int, at int, mixed boolean, share int"
+
 
+def _places(words: bool, window: int, gram: int, repeated, mixed, frequent: tuple[np.ndarray, np.ndarray]):
+    """Segments whose anchor may repeat, and whether those under it may differ.
 
-def _places(words: bool, window: int, gram: int, repeated, mixed):
-    """Segments whose anchor may repeat; the text of those that may differ under one anchor comes
-    along once per content and task, as far as the task remembers."""
+    ``frequent`` has the contents, in order, whose copies are dealt to several tasks, and how many shares each gets.
+    """
+    contents, shares = (np.append(x, 1) for x in frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
-        for batch in arrowtext.pieces(batches, 1):
+        for batch in arrowtext.pieces(batches, 1, _PIECE):
             ids = batch.column(0).to_numpy()
-            data, values, bounds, starts, ends = _units(batch, words)
+            _, values, bounds, _, _ = _units(batch, words)
             for found in segments(values, bounds, window, gram):
                 keep = maybe_in(repeated.value, found.anchor)
-                start, windows, anchor, content = (x[keep] for x in found)
+                start, windows, at, anchor, content = (x[keep] for x in found)
                 text = np.searchsorted(bounds, start, "right") - 1
-                low, high = start, start + windows - 1 + window
-                if words:
-                    low, high = starts[low], ends[high - 1]
-                raw = [None] * len(start)
-                for i in np.flatnonzero(maybe_in(mixed.value, anchor)):
-                    if (key := int(content[i])) not in sent:
-                        if len(sent) >= _REMEMBERED:
-                            sent.clear()
-                        sent.add(key)
-                        raw[i] = data[low[i] : high[i]].tobytes()
+                known = np.searchsorted(contents[:-1], content.view(np.int64))
+                known = np.where(contents[known] == content.view(np.int64), known, len(shares) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         anchor.view(np.int64),
@@ -100,14 +102,66 @@ def _places(words: bool, window: int, gram: int, repeated, mixed):
                         ids[text],
                         start - bounds[text],
                         windows.astype(np.int32),
-                        pa.array(raw, pa.binary()),
+                        at.astype(np.int32),
+                        maybe_in(mixed.value, anchor),
+                        ((ids[text] + start) % shares[known]).astype(np.int32),
                     ],
-                    ["anchor", "content", "id", "start", "windows", "text"],
+                    ["anchor", "content", "id", "start", "windows", "at", "mixed", "share"],
                 )
 
     return run
 
 
+_TEXTS = "anchor long, content long, copies long, at int, first_id long, text binary"
+
+
+def _texts(words: bool, window: int):
+    """The text of the segments listed in ``wanted``; columns ``id``, ``text`` and ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrowtext.pieces(batches, 1, _PIECE):
+            data, bounds = text_bytes(batch.column(1))
+            firsts = bounds
+            if words:
+                starts, ends, firsts = word_bounds(data, bounds)
+            wanted = batch.column(2)
+            row = np.repeat(np.arange(len(wanted)), pa.compute.list_value_length(wanted).to_numpy(zero_copy_only=False).astype(np.int64))
+            flat = wanted.flatten()
+            low = flat.field("start").to_numpy() + firsts[row]
+            high = low + flat.field("windows").to_numpy() - 1 + window
+            fits = high <= firsts[row + 1]
+            row, low, high, flat = row[fits], low[fits], high[fits], flat.filter(pa.array(fits))
+            if words:
+                low, high = starts[low], ends[high - 1]
+            raw = data.tobytes()
+            text = pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())
+            columns = [*(flat.field(c) for c in ("anchor", "content", "copies", "at")), batch.column(0).take(pa.array(row)), text]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "copies", "at", "first_id", "text"])
+
+    return run
+
+
+def _candidates(group: pa.Table, words: bool, window: int, gram: int) -> pa.Table:
+    """The segments of a group that may share a window with another one, each once.
+
+    A window holds its anchor and ``window - gram`` more units, at least half of them on one side. So segments
+    share none if they differ within that half on both sides of the anchor.
+    """
+    half = (window - gram + 1) // 2
+    rows: dict[tuple[int, int], tuple[int, list]] = {}  # documents that come twice send their segments twice
+    seen: Counter = Counter()
+    for i, (anchor, content, at, text) in enumerate(zip(*(group.column(c).to_pylist() for c in ("anchor", "content", "at", "text")), strict=True)):
+        if (anchor, content) in rows:
+            continue
+        units = tuple(text.split()) if words else text
+        sides = [(anchor, 0, units[at - half : at + gram])] if at >= half else []
+        if at + gram + half <= len(units):
+            sides.append((anchor, 1, units[at : at + gram + half]))
+        rows[anchor, content] = i, sides
+        seen.update(sides)
+    return group.take(pa.array([i for i, sides in rows.values() if any(seen[x] > 1 for x in sides)], pa.int64()))
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First places of the runs of true flags, and the places after their last."""
     edge = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
@@ -124,8 +178,11 @@ def _found(rows: list[tuple[int, int, list[tuple[int, int]]]]) -> pa.Table:
     return pa.table({"anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()), "parts": pa.array(parts, part)})
 
 
-def _compare_bytes(window: int):
+def _compare_bytes(window: int, gram: int):
     def run(group: pa.Table) -> pa.Table:
+        group = _candidates(group, False, window, gram)
+        if not len(group):
+            return _found([])
         texts = group.column("text").to_pylist()
         ends = np.cumsum([len(x) + 1 for x in texts])
         joined = np.frombuffer(bytes([SEPARATOR]).join(texts) + bytes([SEPARATOR]), np.uint8)
@@ -143,9 +200,9 @@ def _compare_bytes(window: int):
     return run
 
 
-def _compare_words(window: int):
+def _compare_words(window: int, gram: int):
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("anchor", "ascending"), ("first_id", "ascending")])
+        group = _candidates(group, True, window, gram).sort_by([("anchor", "ascending"), ("first_id", "ascending")])
         rows, waiting, at, automaton = [], [], (None, None), SuffixAutomaton()
         for anchor, content, first, text in zip(
             *(group.column(c).to_pylist() for c in ("anchor", "content", "first_id", "text")), strict=True
@@ -220,55 +277,65 @@ def repeated_parts(
         docs.mapInArrow(_anchors(words, window, gram), "anchor long, content long, id long")
         .groupBy("anchor")
         .agg(
-            F.count("*").alias("n"),
             F.min("content").alias("c0"),
             F.max("content").alias("c1"),
-            *([F.min("id").alias("i0"), F.max("id").alias("i1")] if words else []),
+            *([F.min("id").alias("i0"), F.max("id").alias("i1")] if words else [F.count("*").alias("n")]),
         )
         .where("i0 <> i1" if words else "n > 1")
-        .select("anchor", "n", (F.col("c0") != F.col("c1")).alias("mixed"))
+        .select("anchor", (F.col("c0") != F.col("c1")).alias("mixed"))
     )
     keys = stored(keys, "anchors")
-    mixed = keys.where("mixed")
-    repeated, differing = (spark.sparkContext.broadcast(hash_filter(x, "anchor")) for x in (keys, mixed))
-    places = stored(docs.mapInArrow(_places(words, window, gram, repeated, differing), _PLACES), "places")
+    repeated, differing = (spark.sparkContext.broadcast(hash_filter(x, "anchor")) for x in (keys, keys.where("mixed")))
+    none = np.empty(0, np.int64)
+    places = docs.mapInArrow(_places(words, window, gram, repeated, differing, (none, none)), _PLACES)
     contents = places.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("text").alias("text")
-    )
-    contents = stored(contents, "contents")
-
-    load, most = mixed.agg(F.sum("n"), F.max("n")).first()
-    groups = max(1, math.ceil((load or 0) * (2 * window - gram) * (8 if words else 1) / GROUP_BYTES))
-    to_compare = contents.where("text is not null")
-    large = (most or 0) > crowded
-    if large:
-        many = mixed.where(F.col("n") > crowded).select("anchor")
-        several = to_compare.join(many, "anchor", "left_anti")
-    else:
-        several = to_compare
-    compare = _compare_words(window) if words else _compare_bytes(window)
-    parts = (
-        several.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(compare, _FOUND)
+        F.count("*").alias("copies"), F.min("id").alias("first_id"), F.min_by("start", "id").alias("start"),
+        F.max("windows").alias("windows"), F.max("at").alias("at"), F.max("mixed").alias("mixed"),
     )
-    if large:
-        parts = parts.unionByName(_crowded(to_compare.join(many, "anchor", "left_semi"), words, window))
+    contents = stored(contents.where("copies > 1 or mixed"), "contents")
+    parts = stored(_shared_parts(docs, contents, words, window, gram, crowded), "shared-parts")
 
     whole = F.col("id") > F.col("first_id") if words else F.col("copies") > 1
     known = contents.select("anchor", "content", "copies", "first_id").join(parts, ["anchor", "content"], "left")
-    known = known.where("copies > 1 or parts is not null")
+    shares = F.ceil(F.col("copies") / crowded)
+    known = known.where("copies > 1 or parts is not null").withColumn("share", F.explode(F.sequence(F.lit(0), (shares - 1).cast("int"))))
+    frequent = contents.where(F.col("copies") > crowded).groupBy("content").agg(F.min(shares).alias("shares")).orderBy("content").toArrow()
+    frequent = tuple(frequent.column(c).to_numpy() for c in ("content", "shares"))
+    dealt = docs.mapInArrow(_places(words, window, gram, repeated, differing, frequent), _PLACES).drop("at", "mixed")
     start = F.col("start")
     every = F.array(F.struct(start.alias("low"), (start + F.col("windows")).alias("high")))
     some = F.transform("parts", lambda p: F.struct((start + p["low"]).alias("low"), (start + p["high"]).alias("high")))
-    return (
-        places.drop("text")
-        .join(known, ["anchor", "content"])
+    found = (
+        dealt.join(known, ["anchor", "content", "share"])
         .select("id", F.when(whole, every).otherwise(some).alias("parts"))
         .where("parts is not null")
         .groupBy("id")
         .agg(F.flatten(F.collect_list("parts")).alias("parts"))
     )
+    return stored(found, "repeated-parts")
+
+
+def _shared_parts(docs: DataFrame, contents: DataFrame, words: bool, window: int, gram: int, crowded: int) -> DataFrame:
+    """Runs of repeated windows in segments that share an anchor with different ones."""
+    differing = contents.where("mixed")
+    wanted = differing.groupBy(F.col("first_id").alias("id")).agg(
+        F.collect_list(F.struct("anchor", "content", "copies", "start", "windows", "at")).alias("wanted")
+    )
+    texts = stored(docs.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_texts(words, window), _TEXTS), "segments")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_BYTES))
+    many = stored(differing.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor"), "crowded-anchors")
+    compare = _compare_words(window, gram) if words else _compare_bytes(window, gram)
+    parts = (
+        texts.join(F.broadcast(many), "anchor", "left_anti")
+        .withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+        .groupBy("group")
+        .applyInArrow(compare, _FOUND)
+    )
+    if many.isEmpty():
+        return parts
+    rest = texts.join(F.broadcast(many), "anchor", "left_semi").dropDuplicates(["anchor", "content"])
+    return parts.unionByName(_crowded(rest, words, window))
 
 
 def _removed(parts: pa.Array, firsts: np.ndarray, total: int, window: int) -> np.ndarray:
@@ -283,7 +350,7 @@ def _removed(parts: pa.Array, firsts: np.ndarray, total: int, window: int) -> np
 
 def _cut(words: bool, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrowtext.pieces(batches, 1):
+        for batch in arrowtext.pieces(batches, 1, _PIECE):
             data, bounds = text_bytes(batch.column(1))
             firsts = bounds
             if words:
@@ -341,7 +408,8 @@ def without_repeats(
         last = F.lit(2**63 - 1) - F.monotonically_increasing_id()
         nameless = stored(slim.where("id is null").withColumn("key", last), "texts-without-id")
         keyed = keyed.where("id is not null").unionByName(nameless)
-    parts = repeated_parts(keyed.select(F.col("key").alias("id"), "text"), words, window, gram, crowded)
+    with small_batches(docs.sparkSession):
+        parts = repeated_parts(keyed.select(F.col("key").alias("id"), "text"), words, window, gram, crowded)
     return keyed.join(parts.withColumnRenamed("id", "key"), "key", "left").select("id", "text", "parts").mapInArrow(
         _cut(words, window), "id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

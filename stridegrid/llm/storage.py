@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +17,29 @@ FILTER_WORDS_LOG2 = 20
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back: later steps don't compute it again,
-    and it outlives any executor."""
+    and it outlives any executor. The shuffled rows that it was made from are deleted at once."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with _setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Hand tasks fewer rows at a time in the jobs that run inside, so that long texts take less memory."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _setting(spark: SparkSession, key: str, value: bool | int) -> Iterator[None]:
+    """Give a setting another value for the jobs that run inside."""
     before = spark.conf.get(key)
-    spark.conf.set(key, rows)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> AbstractContextManager[None]:
+    """Hand tasks fewer rows at a time in the jobs that run inside, so that long texts take less memory."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def hash_filter(keys: DataFrame, column: str) -> np.ndarray:
     """A bitmap that holds every 64-bit hash of ``column``.
 

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
+from stridegrid.llm import repeats, storage
 from stridegrid.llm.automaton import SuffixAutomaton
 from stridegrid.llm.bwt import SEPARATOR, repeated_windows
 from stridegrid.llm.substrings import drop_repeated_bytes, drop_seen_passages
@@ -104,6 +106,31 @@ def test_automaton_matches_windows_of_added_sequences():
             seen |= {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
 
 
+def test_stored_tables_leave_no_shuffled_rows(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {x for x in names if x.startswith("shuffle_")}
+
+    before = shuffled()
+    storage.stored(spark.range(100).repartition(4), "numbers")
+    left = shuffled() - before
+    for _ in range(50):  # files are deleted in the background
+        if left := left & shuffled():
+            time.sleep(0.2)
+    assert not left
+
+
+def test_text_of_a_segment_is_fetched_once(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(repeats, "stored", lambda df, name: tables.setdefault(name, storage.stored(df, name)))
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.range(40).selectExpr("id as doc_id", f"concat('{passage} ', id % 2) as text").repartition(4)
+    assert drop_seen_passages(docs).where("n_removed = 0").count() == 1
+    segments = tables["segments"]
+    assert 0 < segments.count() == segments.select("anchor", "content").distinct().count()
+
+
 def test_texts_without_an_id_come_last(spark):
     passage = " ".join(f"word{i}" for i in range(20))
     docs = spark.createDataFrame([(None, f"{passage} a"), (None, f"{passage} b"), (None, None), (7, f"{passage} c")], "doc_id long, text string")
