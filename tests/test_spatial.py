@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from stridegrid.functions.geo import haversine_py
 from stridegrid.functions.text import slug
 from stridegrid.operators import spatial
 from stridegrid.schemas import DISTRICT_FEATURES, ZONES
@@ -105,3 +106,17 @@ def test_nearest_zone_matches_all_distances(spark):
     assert got.pop(3000) is None
     assert got.pop(2002) in ("z97", "z99")  # equal but for rounding of the turned angle
     assert got == {seq: min(cents, key=lambda c: (away(lat, lon, c), c[0]))[0] for seq, lat, lon in points if seq != 2002}
+
+
+def test_far_tiles_meet_only_the_nearest_edge_of_the_centroids(spark):
+    cents = [(f"z{x:02}{y:02}", 40 + y * 0.01, -3 + x * 0.01) for x in range(40) for y in range(40)]
+    tiles = [(-1000, 4010), (-200, 4060), (-280, 4020), (17000, -8000)]
+    got = spatial._nearest_to_tiles(
+        spark.createDataFrame(tiles, "gx long, gy long"), spark.createDataFrame(cents, "zone_id string, lat double, lon double"), 0.01
+    )
+    near = {(r.gx, r.gy): {c.zone_id for c in r.near} for r in got.collect()}
+    assert near.keys() == set(tiles)
+    for (gx, gy), found in near.items():
+        assert len(found) < len(cents) / 10
+        for x, y in ((gx, gy), (gx + 1, gy), (gx + 0.3, gy + 1)):
+            assert min(cents, key=lambda c: haversine_py(y * 0.01, x * 0.01, c[1], c[2]))[0] in found
