@@ -13,6 +13,8 @@ Both removers look for windows of fixed length (bytes or words) that also start
    hashes of their windows, which spreads over the cluster.
 4. What was found goes back to the documents by their ids.
 
+Equal texts are settled first: a later copy repeats as a whole, so only the first copy goes through these steps.
+
 Segments are cut anew for steps 2 and 4 rather than kept, and each step ends in a small table, so the
 disk holds the shuffled rows of one step at a time.
 
@@ -25,10 +27,12 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridegrid.llm import arrowtext
@@ -60,6 +64,41 @@ def _units(batch: pa.RecordBatch, words: bool):
     return data, (lambda i, j: BYTE_VALUES[data[i:j]]), bounds, None, None
 
 
+class Copies(NamedTuple):
+    """What equal texts settle: ``covered`` has ``id`` and ``marks`` of the texts that repeat as a whole;
+    ``searched`` is a filter of the marks of all other texts and of the first copies."""
+
+    covered: DataFrame
+    searched: Broadcast
+
+
+def _mark(key: str) -> Column:
+    """Names a row, also where ids repeat."""
+    return F.xxhash64(key, "text")
+
+
+def equal_texts(docs: DataFrame, words: bool) -> Copies:
+    """Find equal texts by their digest; no text is shuffled.
+
+    For words the first copy keeps what no earlier text has. For bytes it repeats as well, but stands for all in the search.
+    """
+    named = docs.select("id", F.sha2("text", 256).alias("digest"), _mark("id").alias("mark"))
+    equal = named.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    rows = stored(named.join(equal.drop("n"), "digest", "left").select("id", "mark", "first"), "equal-texts")
+    covered = rows.where("id > first" if words else "first is not null").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    searched = hash_filter(rows.where("first is null or id = first"), "mark")
+    return Copies(covered, docs.sparkSession.sparkContext.broadcast(searched))
+
+
+def _first_copies(run, searched: Broadcast):
+    """``run`` on the texts to search. The filter may let a later copy through, which changes no result."""
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return run(b.filter(pa.array(maybe_in(searched.value, b.column(2).to_numpy().view(np.uint64)))) for b in batches)
+
+    return filtered
+
+
 def _anchors(words: bool, window: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrowtext.pieces(batches, 1, _PIECE):
@@ -264,17 +303,17 @@ def _crowded(contents: DataFrame, words: bool, window: int) -> DataFrame:
 
 
 def repeated_parts(
-    docs: DataFrame, words: bool, window: int, gram: int, crowded: int = CROWDED
+    docs: DataFrame, words: bool, window: int, gram: int, searched: Broadcast, crowded: int = CROWDED
 ) -> DataFrame:
     """Runs of repeated windows: ``id`` and ``parts``, an array of (low, high) first units.
 
-    ``docs`` has ``id`` (long) and ``text``. For bytes a window repeats if it starts anywhere else;
+    ``docs`` has ``id`` (long) and ``text``; ``searched`` comes from ``equal_texts``. For bytes a window repeats if it starts anywhere else;
     for words, if it also starts in a text with a smaller id.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    marked = docs.withColumn("mark", _mark("id"))
     keys = (
-        docs.mapInArrow(_anchors(words, window, gram), "anchor long, content long, id long")
+        marked.mapInArrow(_first_copies(_anchors(words, window, gram), searched), "anchor long, content long, id long")
         .groupBy("anchor")
         .agg(
             F.min("content").alias("c0"),
@@ -287,7 +326,7 @@ def repeated_parts(
     keys = stored(keys, "anchors")
     repeated, differing = (spark.sparkContext.broadcast(hash_filter(x, "anchor")) for x in (keys, keys.where("mixed")))
     none = np.empty(0, np.int64)
-    places = docs.mapInArrow(_places(words, window, gram, repeated, differing, (none, none)), _PLACES)
+    places = marked.mapInArrow(_first_copies(_places(words, window, gram, repeated, differing, (none, none)), searched), _PLACES)
     contents = places.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min("id").alias("first_id"), F.min_by("start", "id").alias("start"),
         F.max("windows").alias("windows"), F.max("at").alias("at"), F.max("mixed").alias("mixed"),
@@ -301,7 +340,7 @@ def repeated_parts(
     known = known.where("copies > 1 or parts is not null").withColumn("share", F.explode(F.sequence(F.lit(0), (shares - 1).cast("int"))))
     frequent = contents.where(F.col("copies") > crowded).groupBy("content").agg(F.min(shares).alias("shares")).orderBy("content").toArrow()
     frequent = tuple(frequent.column(c).to_numpy() for c in ("content", "shares"))
-    dealt = docs.mapInArrow(_places(words, window, gram, repeated, differing, frequent), _PLACES).drop("at", "mixed")
+    dealt = marked.mapInArrow(_first_copies(_places(words, window, gram, repeated, differing, frequent), searched), _PLACES).drop("at", "mixed")
     start = F.col("start")
     every = F.array(F.struct(start.alias("low"), (start + F.col("windows")).alias("high")))
     some = F.transform("parts", lambda p: F.struct((start + p["low"]).alias("low"), (start + p["high"]).alias("high")))
@@ -356,6 +395,8 @@ def _cut(words: bool, window: int):
             if words:
                 starts, ends, firsts = word_bounds(data, bounds)
             gone = _removed(batch.column(2), firsts, int(firsts[-1]), window)
+            units = np.diff(firsts)
+            gone |= np.repeat(batch.column(3).to_numpy(zero_copy_only=False) & (units >= window), units)
             before = np.append(0, np.cumsum(gone))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -408,8 +449,13 @@ def without_repeats(
         last = F.lit(2**63 - 1) - F.monotonically_increasing_id()
         nameless = stored(slim.where("id is null").withColumn("key", last), "texts-without-id")
         keyed = keyed.where("id is not null").unionByName(nameless)
+    ship_package(docs.sparkSession)
     with small_batches(docs.sparkSession):
-        parts = repeated_parts(keyed.select(F.col("key").alias("id"), "text"), words, window, gram, crowded)
-    return keyed.join(parts.withColumnRenamed("id", "key"), "key", "left").select("id", "text", "parts").mapInArrow(
+        texts = keyed.select(F.col("key").alias("id"), "text")
+        copies = equal_texts(texts, words)
+        parts = repeated_parts(texts, words, window, gram, copies.searched, crowded)
+    found = parts.join(copies.covered, "id", "full").withColumnRenamed("id", "key")
+    whole = F.coalesce(F.array_contains("marks", _mark("key")), F.lit(False)).alias("whole")
+    return keyed.join(found, "key", "left").select("id", "text", "parts", whole).mapInArrow(
         _cut(words, window), "id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -136,3 +136,20 @@ def test_texts_without_an_id_come_last(spark):
     docs = spark.createDataFrame([(None, f"{passage} a"), (None, f"{passage} b"), (None, None), (7, f"{passage} c")], "doc_id long, text string")
     assert sorted((r.id or 0, bytes(r.kept)) for r in drop_seen_passages(docs).collect()) == [(0, b""), (0, b"a"), (0, b"b"), (7, f"{passage} c".encode())]
     assert sorted((r.id or 0, bytes(r.kept)) for r in drop_repeated_bytes(docs, 30).collect()) == [(0, b""), (0, b"a"), (0, b"b"), (7, b"c")]
+
+
+@pytest.mark.parametrize("words", [True, False])
+def test_only_the_first_of_equal_texts_is_searched(spark, words):
+    # Made-up texts: one comes three times, one is its first half, one is short, one is missing.
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text), (3, text), (4, text[: len(text) // 2]), (5, "a b"), (6, "a b"), (7, None), (8, None)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    copies = repeats.equal_texts(docs, words)
+    marked = {r.id: r.mark for r in docs.select("id", repeats._mark("id").alias("mark")).collect()}
+    kept = repeats.maybe_in(copies.searched.value, np.array(list(marked.values()), np.int64).view(np.uint64))
+    assert [i for i, x in zip(marked, kept) if x] == [1, 4, 5, 7, 8]
+    out = drop_seen_passages(docs.withColumnRenamed("id", "doc_id")) if words else drop_repeated_bytes(docs.withColumnRenamed("id", "doc_id"), 20)
+    left = {r.id: r.n_units - r.n_removed for r in out.collect()}
+    short = 2 if words else 3
+    assert left == {1: 60 if words else 0, 2: 0, 3: 0, 4: left[4], 5: short, 6: short, 7: 0, 8: 0}
+    assert left[4] <= 1
