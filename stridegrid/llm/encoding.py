@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,33 +21,38 @@ from stridegrid.session import ship_package
 from stridegrid.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT_CHUNKS = 400_000
-"""Chunks that a worker remembers; it starts anew when they are full."""
+KEPT = 400_000
+"""Chunks, and words, that a worker remembers; it starts anew when they are full."""
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0D]] = True
+_SPACE = np.zeros(256, np.int64)
+_SPACE[[0x20, 0x09, 0x0A, 0x0D]] = 1, 2, 3, 4
 
 
 class ChunkEncoder:
     """Encodes texts as the tokenizer does on the whole text, reusing the ids of chunks seen before.
 
     A rolling hash over the three bytes before white space decides where chunks end (one place in
-    ``one_in``), so equal passages fall into equal chunks in any text. Short chunks recur most. A join may change tokens that reach over it. Which
-    joins do depends on the characters on both sides; the first time a pair of bytes meets, the
-    words around it are encoded together and apart. Where the two don't agree, the chunks are
-    joined and encoded as one.
+    ``one_in``), so equal passages fall into equal chunks in any text. A new chunk is put together from
+    its words, since most of them were seen in other chunks; the tokenizer encodes each distinct word once.
+
+    A join may change tokens that reach over it. Which joins do depends on the characters on both sides and
+    the white space between; the first time that they meet, the words around it are encoded together and
+    apart. Where the two don't agree, the words stay together and are encoded as one.
     """
 
-    def __init__(self, path: str, one_in: int = 1) -> None:
+    def __init__(self, path: str, one_in: int = 16) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.one_in = one_in
-        self.known: dict[bytes, list[int]] = {}
-        self.spelled: tuple[dict[bytes, str], dict[bytes, str]] = ({}, {})  # ids and tokens of a chunk, each after a space
-        self.joins = np.zeros(1 << 16, np.int8)  # 0: not tried, 1: exact, -1: changes tokens
+        self.known: dict[bytes, bytes] = {}  # ids of a chunk, four bytes each
+        self.words: dict[bytes, bytes] = {}
+        self.joins = np.zeros(1 << 21, np.int8)  # 0: not tried, 1: exact, -1: changes tokens
+        every = range(self.tokenizer.get_vocab_size())
+        self.numbers = pa.array([f" {i}" for i in every])
+        self.tokens = pa.array([f" {self.tokenizer.id_to_token(i)}" for i in every])
 
     def _apart(self, data: np.ndarray, cut: int) -> int:
         around = data[max(0, cut - 64) : cut + 64].tobytes()
@@ -57,63 +64,67 @@ class ChunkEncoder:
         one, two, both = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in (a + gap.decode(), b, a + gap.decode() + b))
         return 1 if one + two == both else -1
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """Places where a chunk may start: after white space, by rolling hash, if the join is exact."""
+    def _cuts(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places after white space with an exact join, where a word may start, and those of them where a chunk does."""
         space = _SPACE[data]
-        starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-        last = np.maximum.accumulate(np.where(space, -1, np.arange(len(data))))[starts - 1]  # last byte of the word before
-        starts, last = starts[last >= 2], last[last >= 2]
-        rolling = mix(BYTE_VALUES[data[last]] * np.uint64(9) + BYTE_VALUES[data[last - 1]] * np.uint64(3) + BYTE_VALUES[data[last - 2]])
-        chosen = rolling % np.uint64(self.one_in) == 0
-        starts, last = starts[chosen], last[chosen]
-        pair = data[last].astype(np.int64) << 8 | data[starts]
-        fresh, at = np.unique(pair[self.joins[pair] == 0], return_index=True)
-        places = starts[self.joins[pair] == 0][at]
+        starts = np.flatnonzero((space[:-1] > 0) & (space[1:] == 0)) + 1
+        last = np.maximum.accumulate(np.where(space > 0, -1, np.arange(len(data))))[starts - 1]  # last byte of the word before
+        known = (last >= 2) & (starts - last <= 3)  # longer white space is too rare to be tried in all its forms
+        starts, last = starts[known], last[known]
+        between = space[starts - 1] + 5 * space[starts - 2]
+        join = between << 16 | data[last].astype(np.int64) << 8 | data[starts]
+        fresh, at = np.unique(join[self.joins[join] == 0], return_index=True)
+        places = starts[self.joins[join] == 0][at]
         for key, place in zip(fresh.tolist(), places.tolist(), strict=True):
             self.joins[key] = self._apart(data, place)
-        return starts[self.joins[pair] == 1]
+        exact = self.joins[join] == 1
+        starts, last = starts[exact], last[exact]
+        rolling = mix(BYTE_VALUES[data[last]] * np.uint64(9) + BYTE_VALUES[data[last - 1]] * np.uint64(3) + BYTE_VALUES[data[last - 2]])
+        return starts, starts[rolling % np.uint64(self.one_in) == 0]
 
     def forget(self) -> None:
-        """Give back the memory of all known chunks."""
-        self.known, self.spelled = {}, ({}, {})
+        """Give back the memory of all known chunks and words."""
+        self.known, self.words = {}, {}
+
+    def _learn(self, chunks: dict[bytes, list[bytes]]) -> None:
+        """Remember the ids of new chunks, given with their words."""
+        fresh = list(set(chain.from_iterable(chunks.values())) - self.words.keys())
+        encoded = self.tokenizer.encode_batch_fast([x.decode() for x in fresh], add_special_tokens=False)
+        self.words.update((word, array("i", x.ids).tobytes()) for word, x in zip(fresh, encoded, strict=True))
+        self.known.update((chunk, b"".join(map(self.words.__getitem__, words))) for chunk, words in chunks.items())
 
-    def _chunks(self, column: pa.Array) -> list[list[bytes]]:
-        """The chunks of each text of a column, all of them encoded; null counts as empty."""
+    def ids(self, column: pa.Array) -> pa.ListArray:
+        """The ids of each text of a column; null counts as empty."""
         data, bounds = text_bytes(column)
         if not len(data):
-            return [[] for _ in range(len(column))]
-        edge = np.zeros(len(data) + 1, bool)
-        edge[self._cuts(data)] = edge[bounds] = True
-        edges = np.flatnonzero(edge)
-        raw = data.tobytes()
-        cut = edges.tolist()
-        chunks = [raw[a:b] for a, b in zip(cut[:-1], cut[1:])]
-        if len(self.known) > KEPT_CHUNKS:
+            return pa.array([[]] * len(column), pa.list_(pa.int32()))
+        if max(len(self.known), len(self.words)) > KEPT:
             self.forget()
-        fresh = list(set(chunks) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([x.decode() for x in fresh], add_special_tokens=False)
-        self.known.update(zip(fresh, (x.ids for x in encoded), strict=True))
-        at = np.searchsorted(edges, bounds).tolist()
-        return [chunks[a:b] for a, b in zip(at[:-1], at[1:])]
+        starts, chosen = self._cuts(data)
+        edges, ends = np.union1d(starts, bounds), np.union1d(chosen, bounds)
+        raw, cut, first = data.tobytes(), edges.tolist(), np.searchsorted(edges, ends).tolist()
+        chunks = [raw[cut[a] : cut[b]] for a, b in pairwise(first)]
+        fresh = {x: (a, b) for x, (a, b) in zip(chunks, pairwise(first), strict=True) if x not in self.known}
+        self._learn({x: [raw[i:j] for i, j in pairwise(cut[a : b + 1])] for x, (a, b) in fresh.items()})
+        found = list(map(self.known.__getitem__, chunks))
+        sizes = np.cumsum([0, *map(len, found)]) // 4
+        offsets = sizes[np.searchsorted(ends, bounds)].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     def encode(self, column: pa.Array) -> list[list[int]]:
-        """The ids of each text of a column; null counts as empty."""
-        return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in self._chunks(column)]
+        """The ids of each text of a column as lists."""
+        return self.ids(column).to_pylist()
 
     def spell(self, column: pa.Array) -> tuple[list[str], list[str]]:
         """For each text, its decimal ids joined by one space, and the text that they decode to.
 
-        Tokenizers without a decoder join their tokens by a space, so both are put together from the chunks'.
+        Tokenizers without a decoder join their tokens by a space.
         """
-        texts = self._chunks(column)
-        ids, tokens = self.spelled
-        for chunk in self.known.keys() - ids.keys():
-            ids[chunk] = "".join(f" {i}" for i in self.known[chunk])
-            tokens[chunk] = "".join(f" {self.tokenizer.id_to_token(i)}" for i in self.known[chunk])
-        numbers = ["".join(map(ids.__getitem__, chunks))[1:] for chunks in texts]
+        ids = self.ids(column)
+        joined = lambda names: [x[1:] for x in pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names.take(ids.values)), "").to_pylist()]
         if self.tokenizer.decoder is None:
-            return numbers, ["".join(map(tokens.__getitem__, chunks))[1:] for chunks in texts]
-        return numbers, [self.tokenizer.decode(list(map(int, x.split())), skip_special_tokens=False) for x in numbers]
+            return joined(self.numbers), joined(self.tokens)
+        return joined(self.numbers), [self.tokenizer.decode(x, skip_special_tokens=False) for x in ids.to_pylist()]
 
 
 @lru_cache(maxsize=2)
@@ -139,8 +150,8 @@ def encoded(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_co
                 numbers, decoded = own.spell(batch.column(1))
                 columns = [pa.array([x.count(" ") + 1 if x else 0 for x in numbers], pa.int64()), *(pa.array(map(sha, x), pa.string()) for x in (numbers, decoded))]
             else:
-                ids = own.encode(batch.column(1))
-                columns = [pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
+                ids = own.ids(batch.column(1))
+                columns = [ids.value_lengths().cast(pa.int64()), ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
         if not digests:
             own.forget()  # ids are made for further jobs, which share these workers

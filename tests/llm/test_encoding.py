@@ -1,12 +1,13 @@
 """Chunked encoding against the tokenizer on whole texts (made-up and corpus texts)."""
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from stridegrid.llm.encoding import ChunkEncoder, encoded, vocabulary_path
+from stridegrid.llm.encoding import ChunkEncoder, encoded, encoder, vocabulary_path
 
 ODD = [
     None, "", "   ", "Hello World, it's 42 café!", "a <|endoftext|> b", "I<|startoftext|>b  <|endoftext|>", "don' t 's",
@@ -30,3 +31,19 @@ def test_corpus_round_trip(spark, data_dir):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     got = {r.id: r.ids for r in encoded(docs, vocabulary_path()).collect()}
     assert got == {i: whole.encode(t, add_special_tokens=False).ids for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_repeated_passages_fall_into_known_chunks(name):
+    # Made-up words in a passage that two texts share, after beginnings of different length.
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(4000)]
+    passage = "".join(w + rng.choice(["\n", "\n", "\n\n", " \n", " "]) for w in words)
+    own, whole = encoder(path), Tokenizer.from_file(path)
+    own.forget()
+    for start in ("one ", "some other words\n"):
+        before = len(own.known)
+        assert own.encode(pa.array([start + passage])) == [whole.encode(start + passage, add_special_tokens=False).ids]
+        several = sum(len(x.split()) > 1 for x in own.known)
+        assert before or several > len(own.known) / 2
+    assert len(own.known) - before <= 2
