@@ -29,7 +29,7 @@ def all_events(moves: DataFrame, syncs: DataFrame, tracked: DataFrame, feeds: Da
     nowhere = [F.lit(None).cast("double").alias(c) for c in where]
     none = F.lit(None)
     key = lambda kind, number=none, name=none, pos=none: [F.lit(kind).alias("kind"), number.cast("long").alias("number"), name.cast("string").alias("name"), pos.cast("int").alias("pos")]
-    app = with_source(moves).select("player_id", "publish_ts", "ts", *where, "steps_delta", "source", *key(0, F.col("seq")))
+    app = (moves if "source" in moves.columns else with_source(moves)).select("player_id", "publish_ts", "ts", *where, "steps_delta", "source", *key(0, F.col("seq")))
     manual = syncs.where("steps > 0").select(
         F.col("user_id").alias("player_id"), F.col("timestamp").alias("publish_ts"), F.col("timestamp").alias("ts"), *nowhere,
         F.col("steps").alias("steps_delta"), F.lit("backend_sync").alias("source"), *key(1, name=F.col("id")),

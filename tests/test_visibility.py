@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stridegrid.operators.visibility import latest_visible
+from stridegrid.operators.visibility import latest_visible, slice_starts
 
 MINUTE = 60_000_000
 
@@ -40,6 +40,15 @@ def test_every_event_finds_its_reading(spark, kind):
     for i, t, p in events:
         seen = [[(r[2], r[1], r[4]) for r in readings if r[0] == name and r[2] <= t and r[3] <= p] for name in ("air", "rain")]
         assert got[i] == (*(max(x)[2] if x else None for x in seen), None)
+    in_small_slices = latest_visible(asked, table, {"air": "a", "rain": "b", "snow": "c"}, size=20).collect()
+    assert {r.i: (r.a, r.b, r.c) for r in in_small_slices} == got
+
+
+def test_dense_readings_lie_in_many_slices(spark):
+    # 50,000 readings within a minute: each event meets those of one slice, not those of the whole hour.
+    readings = spark.range(50_000).select(((F.col("id") * 7919) % 50_000 * 1000).alias("time"))
+    starts = slice_starts(readings).tolist()
+    assert len(starts) == 25 and max(b - a for a, b in zip(starts, [*starts[1:], 50_000_000])) < 3_000_000
 
 
 def test_no_readings(spark):
