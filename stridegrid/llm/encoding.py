@@ -21,13 +21,29 @@ from stridegrid.session import ship_package
 from stridegrid.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT = 400_000
-"""Chunks, and words, that a worker remembers; it starts anew when they are full."""
+CHUNKS = 60_000
+"""Chunks that a worker remembers, about 20 MB; it starts anew when they are full."""
+
+WORDS = 250_000
+"""Words that a worker remembers, about 40 MB. Most new chunks consist of them."""
+
+LETTERS = 8 << 20
+"""Bytes that remembered chunks, and words, may have in all: without spaces, a whole text is one word."""
+
+PIECE = 1 << 19
+"""Bytes of text that are encoded together, about."""
 
 _SPACE = np.zeros(256, np.int64)
 _SPACE[[0x20, 0x09, 0x0A, 0x0D]] = 1, 2, 3, 4
 
 
+def _with_bounds(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Both together, each place once and in order."""
+    marked = np.zeros(bounds[-1] + 1, bool)
+    marked[places] = marked[bounds] = True
+    return np.flatnonzero(marked)
+
+
 class ChunkEncoder:
     """Encodes texts as the tokenizer does on the whole text, reusing the ids of chunks seen before.
 
@@ -47,8 +63,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.one_in = one_in
-        self.known: dict[bytes, bytes] = {}  # ids of a chunk, four bytes each
-        self.words: dict[bytes, bytes] = {}
+        self.forget()
         self.joins = np.zeros(1 << 21, np.int8)  # 0: not tried, 1: exact, -1: changes tokens
         every = range(self.tokenizer.get_vocab_size())
         self.numbers = pa.array([f" {i}" for i in every])
@@ -84,7 +99,16 @@ class ChunkEncoder:
 
     def forget(self) -> None:
         """Give back the memory of all known chunks and words."""
-        self.known, self.words = {}, {}
+        self._forget_chunks()
+        self._forget_words()
+
+    def _forget_chunks(self) -> None:
+        self.known: dict[bytes, bytes] = {}  # ids of a chunk, four bytes each
+        self.known_bytes = 0
+
+    def _forget_words(self) -> None:
+        self.words: dict[bytes, bytes] = {}
+        self.words_bytes = 0
 
     def _learn(self, chunks: dict[bytes, list[bytes]]) -> None:
         """Remember the ids of new chunks, given with their words."""
@@ -92,16 +116,20 @@ class ChunkEncoder:
         encoded = self.tokenizer.encode_batch_fast([x.decode() for x in fresh], add_special_tokens=False)
         self.words.update((word, array("i", x.ids).tobytes()) for word, x in zip(fresh, encoded, strict=True))
         self.known.update((chunk, b"".join(map(self.words.__getitem__, words))) for chunk, words in chunks.items())
+        self.words_bytes += sum(map(len, fresh))
+        self.known_bytes += sum(map(len, chunks))
 
     def ids(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text of a column; null counts as empty."""
         data, bounds = text_bytes(column)
         if not len(data):
             return pa.array([[]] * len(column), pa.list_(pa.int32()))
-        if max(len(self.known), len(self.words)) > KEPT:
-            self.forget()
+        if len(self.known) > CHUNKS or self.known_bytes > LETTERS:
+            self._forget_chunks()
+        if len(self.words) > WORDS or self.words_bytes > LETTERS:
+            self._forget_words()
         starts, chosen = self._cuts(data)
-        edges, ends = np.union1d(starts, bounds), np.union1d(chosen, bounds)
+        edges, ends = _with_bounds(starts, bounds), _with_bounds(chosen, bounds)
         raw, cut, first = data.tobytes(), edges.tolist(), np.searchsorted(edges, ends).tolist()
         chunks = [raw[cut[a] : cut[b]] for a, b in pairwise(first)]
         fresh = {x: (a, b) for x, (a, b) in zip(chunks, pairwise(first), strict=True) if x not in self.known}
@@ -145,7 +173,7 @@ def encoded(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(vocabulary)
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in arrowtext.pieces(batches, 1, 4 << 20):
+        for batch in arrowtext.pieces(batches, 1, PIECE):
             if digests:
                 numbers, decoded = own.spell(batch.column(1))
                 columns = [pa.array([x.count(" ") + 1 if x else 0 for x in numbers], pa.int64()), *(pa.array(map(sha, x), pa.string()) for x in (numbers, decoded))]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stridegrid.llm import encoding
 from stridegrid.llm.encoding import ChunkEncoder, encoded, encoder, vocabulary_path
 
 ODD = [
@@ -47,3 +48,15 @@ def test_repeated_passages_fall_into_known_chunks(name):
         several = sum(len(x.split()) > 1 for x in own.known)
         assert before or several > len(own.known) / 2
     assert len(own.known) - before <= 2
+
+
+@pytest.mark.parametrize("gap", ["", " "])
+def test_memory_of_known_texts_is_bounded(monkeypatch, gap):
+    # Made-up texts without spaces, which are one word each, and texts of many different words.
+    monkeypatch.setattr(encoding, "LETTERS", 50_000, raising=False)
+    own, rng = ChunkEncoder(vocabulary_path()), random.Random(3)
+    whole = Tokenizer.from_file(vocabulary_path())
+    for _ in range(20):
+        text = gap.join("".join(rng.choices("abcdefgh", k=8)) for _ in range(1000))
+        assert own.encode(pa.array([text])) == [whole.encode(text, add_special_tokens=False).ids]
+        assert max(sum(map(len, known)) for known in (own.known, own.words)) < 70_000

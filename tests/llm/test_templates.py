@@ -1,6 +1,12 @@
 """Leaked benchmark items, also with other values in their placeholders (made-up questions)."""
 
-from stridegrid.llm.templates import leaked_items, leaks
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+
+from stridegrid.llm.templates import _windows, leaked_items, leaks
 
 ITEM = "On Monday morning Tom Miller buys 12 red apples and 3 km of blue rope, then Tom Miller gives 12 apples away to his very old friend."
 OTHER = ITEM.replace("Tom Miller", "Ana").replace("12", "40").replace("3 km", "7 miles")
@@ -58,3 +64,14 @@ def test_corpus_leaks_match_a_plain_text_search(spark, data_dir):
     got = {(r.doc_id, r.item_id) for r in leaked_items(spark, base).collect()}
     print(len(want), len(got), sorted(got - want)[:5])
     assert want and want <= got and len(got - want) <= 0.1 * len(want) + 1
+
+
+def test_large_batches_take_little_memory():
+    texts = [ITEM * 30] * 1000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], ["id", "text"])
+    nothing = SimpleNamespace(value=np.zeros(1 << 20, np.uint64))
+    tracemalloc.start()
+    found = sum(len(x) for x in _windows(nothing, [])(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 0 and peak < 100 << 20
